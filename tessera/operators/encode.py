@@ -48,20 +48,19 @@ def collect_levels(codebook: DataFrame, max_levels: int = MAX_LEVELS) -> dict[st
 
 def indicator_columns(
     col: str, levels: Sequence[str], *, prefix: str | None = None, unseen_slot: bool = False
-) -> list[Column]:
-    """k - 1 indicator columns for ``levels`` in code order; the last (rarest) level and any
-    value outside ``levels`` are all zeros, unless ``unseen_slot`` adds a slot for the latter.
+) -> list[tuple[str, Column]]:
+    """k - 1 indicator expressions for ``levels`` in code order, as (term name, column) pairs.
 
-    Columns are named ``<prefix>_<level>`` (``prefix`` defaults to ``col``).
+    The last (rarest) level and any value outside ``levels`` are all zeros, unless
+    ``unseen_slot`` adds a slot for the latter. Term names are ``<prefix>_<level>``; they can
+    differ only by case, so callers alias the columns to positional names before selecting.
     """
     prefix = prefix or col
     c = F.col(f"`{col}`")
-    out = [
-        F.when(c == F.lit(lv), 1).otherwise(0).alias(f"{prefix}_{lv}") for lv in levels[:-1]
-    ]
+    out = [(f"{prefix}_{lv}", F.when(c == F.lit(lv), 1).otherwise(0)) for lv in levels[:-1]]
     if unseen_slot:
         known = c.isin(*levels) if levels else F.lit(False)
-        out.append(F.when(c.isNotNull() & ~known, 1).otherwise(0).alias(f"{prefix}__unseen"))
+        out.append((f"{prefix}__unseen", F.when(c.isNotNull() & ~known, 1).otherwise(0)))
     return out
 
 

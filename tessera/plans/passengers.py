@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import profile, wrangle
+from tessera.operators import classification, encode, profile, split, wrangle
+from tessera.operators.vectors import assemble_exprs
 from tessera.sources.tables import read_table
 
 MODEL_COLUMNS = ["passenger_id", "survived", "pclass", "sex", "age", "sib_sp", "parch", "fare", "embarked"]
@@ -41,6 +42,43 @@ def passenger_class_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+CATEGORICAL = ["sex", "embarked"]
+NUMERIC = ["pclass", "age", "sib_sp", "parch", "fare"]
+SPLIT_SEED = 5
+
+
+def _design(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame, list[str]]:
+    pairs = []
+    for c in CATEGORICAL:
+        pairs += encode.indicator_columns(c, levels.get(c, []), unseen_slot=True)
+    pairs += [(c, F.col(c).cast("double")) for c in NUMERIC]
+    base = df.withColumn("label", F.col("survived").cast("double"))
+    design = assemble_exprs(base, [e for _, e in pairs], keep=["passenger_id", "label"])
+    return design, [t for t, _ in pairs]
+
+
+def fit_survival_model(spark: SparkSession, data_dir: str):
+    """Encoders and logistic classifier fitted on the 70% training part of complete rows;
+    returns (model, feature names, scored test rows)."""
+    rows = wrangle.complete_rows(_passengers(spark, data_dir), MODEL_COLUMNS)
+    train, test = split.keyed_split(rows, ["passenger_id"], 0.3, SPLIT_SEED)
+    levels = encode.collect_levels(encode.category_codebook(train, CATEGORICAL))
+    design, features = _design(train, levels)
+    model = classification.logistic_fit(design)
+    test_design, _ = _design(test, levels)
+    scored = model.transform(test_design).select(
+        "passenger_id", F.col("label").cast("int").alias("actual"),
+        classification.threshold_label(classification.positive_probability()).alias("predicted"),
+    )
+    return model, features, scored
+
+
+def passenger_survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test outcome counts of the survival classifier, all four cells."""
+    _, _, scored = fit_survival_model(spark, data_dir)
+    return classification.confusion_matrix(scored, "actual", "predicted")
+
+
 PASSENGER_PROFILE_SQL = """
 SELECT column_name, data_type, n_rows, n_nulls FROM (
   SELECT 'passenger_id' AS column_name, 'bigint' AS data_type, count(*) AS n_rows, count(*) - count(passenger_id) AS n_nulls FROM passengers

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import encode, wrangle
+from tessera.operators import classification, encode, split, wrangle
+from tessera.operators.vectors import assemble_exprs
 from tessera.sources.tables import read_table
 
 ANSWERS = ["age", "education", "wants_more"]
@@ -36,6 +37,56 @@ def survey_one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode.one_hot_long(_complete(df), "respondent_id", levels, carry=["y"])
 
 
+SPLIT_SEED = 3
+
+
+def _design(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame, list[str]]:
+    """Indicator columns for every answer (rarest level and unseen values all zeros)."""
+    pairs = []
+    for c in ANSWERS:
+        pairs += encode.indicator_columns(c, levels.get(c, []))
+    base = df.withColumn("label", F.col("y").cast("double"))
+    design = assemble_exprs(base, [e for _, e in pairs], keep=["respondent_id", "label"])
+    return design, [t for t, _ in pairs]
+
+
+def survey_glm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binomial logit of y on all indicator slots: estimate, standard error, Wald z and p."""
+    df = _survey(spark, data_dir)
+    levels = encode.collect_levels(encode.category_codebook(df, ANSWERS))
+    design, terms = _design(_complete(df), levels)
+    model = classification.glm_logit_fit(design)
+    return classification.glm_coefficient_table(spark, model, terms)
+
+
+def fit_survey_logit(spark: SparkSession, data_dir: str):
+    """Codebook and binomial logit fitted on the 80% training part; returns
+    (model, terms, scored test rows)."""
+    rows = _complete(_survey(spark, data_dir))
+    train, test = split.keyed_split(rows, ["respondent_id"], 0.2, SPLIT_SEED)
+    levels = encode.collect_levels(encode.category_codebook(train, ANSWERS))
+    design, terms = _design(train, levels)
+    model = classification.glm_logit_fit(design)
+    test_design, _ = _design(test, levels)
+    scored = model.transform(test_design).select(
+        "respondent_id", F.col("label").cast("int").alias("actual"),
+        classification.threshold_label("prediction").alias("predicted"),
+    )
+    return model, terms, scored
+
+
+def survey_logit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test confusion matrix of the logit model cut at 0.5, all four cells."""
+    _, _, scored = fit_survey_logit(spark, data_dir)
+    return classification.confusion_matrix(scored, "actual", "predicted")
+
+
+def survey_logit_training_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient table of the logit model fitted on the training part."""
+    model, terms, _ = fit_survey_logit(spark, data_dir)
+    return classification.glm_coefficient_table(spark, model, terms)
+
+
 def survey_clean_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stray yes/no spellings replaced by their canonical values, whole cells only."""
     return wrangle.replace_whole_values(_survey(spark, data_dir), CANONICAL_ANSWERS, ["wants_more"])
