@@ -35,3 +35,87 @@ RATINGS_DESCRIBE_SQL = " UNION ALL ".join(
     "FROM movie_ratings"
     for c in RATING_COLUMNS
 )
+
+
+# --- factor model ---------------------------------------------------------------------------
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from tessera.operators import recommend, split  # noqa: E402
+from tessera.sources.tables import row_identity_cols  # noqa: E402
+
+SPLIT_SEED = 13
+ALS_SEED = 31
+CHOSEN_USERS = [1, 2, 3]
+CHOSEN_MOVIES = [1, 2, 3]
+
+
+def split_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(train, test): about 20% of rows in test, drawn by each row's position in its file, so
+    repeated rows and re-ratings are independent observations."""
+    rows = _ratings(spark, data_dir, row_identity=True)
+    return split.keyed_split(rows, row_identity_cols(), 0.2, SPLIT_SEED)
+
+
+def fit_rating_model(spark: SparkSession, data_dir: str):
+    """ALS with rank 10, 10 iterations and regularisation 0.1 on the training ratings."""
+    train, test = split_ratings(spark, data_dir)
+    model = recommend.als_fit(train, rank=10, max_iter=10, reg=0.1, seed=ALS_SEED)
+    return model, train, test
+
+
+def als_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test sizes, RMSE on scored test rows and the RMSE of the training mean."""
+    model, train, test = fit_rating_model(spark, data_dir)
+    scored = recommend.score(model, test.select("user_id", "movie_id", "rating"))
+    train_mean = train.agg(F.avg("rating")).scalar()
+    m = scored.agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"),
+        F.sqrt(F.avg((F.col("rating") - train_mean) ** 2)).alias("mean_rmse"),
+    )
+    n_train = train.agg(F.count(F.lit(1))).scalar()
+    n_test = test.agg(F.count(F.lit(1))).scalar()
+    return m.select(n_train.alias("n_train"), n_test.alias("n_test"), "n_scored", "rmse", "mean_rmse")
+
+
+def recommend_movies_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best-scoring movies per user with factors."""
+    model, _, _ = fit_rating_model(spark, data_dir)
+    return recommend.recommend_for_users(model, 10)
+
+
+def recommend_users_for_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten highest-scoring users per movie with factors."""
+    model, _, _ = fit_rating_model(spark, data_dir)
+    return recommend.recommend_for_items(model, 10)
+
+
+def recommend_for_chosen_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten movies for users 1, 2 and 3 (those with factors)."""
+    model, _, _ = fit_rating_model(spark, data_dir)
+    users = spark.createDataFrame([(u,) for u in CHOSEN_USERS], "user_id bigint")
+    return recommend.recommend_for_users(model, 10, users)
+
+
+def recommend_for_chosen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten users for movies 1, 2 and 3 (those with factors)."""
+    model, _, _ = fit_rating_model(spark, data_dir)
+    movies = spark.createDataFrame([(m,) for m in CHOSEN_MOVIES], "movie_id bigint")
+    return recommend.recommend_for_items(model, 10, movies)
+
+
+def prediction_spread_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per true rating of scored test rows: count, min, max and approximate quartiles of the
+    model's predictions (in place of a violin plot)."""
+    model, _, test = fit_rating_model(spark, data_dir)
+    scored = recommend.score(model, test.select("user_id", "movie_id", "rating"))
+    q = F.percentile_approx("prediction", [0.25, 0.5, 0.75], 10_000)
+    return scored.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("n"), F.min("prediction").cast("double").alias("min_prediction"),
+        q.alias("_q"), F.max("prediction").cast("double").alias("max_prediction"),
+    ).select(
+        "rating", "n", "min_prediction", F.col("_q")[0].cast("double").alias("p25"),
+        F.col("_q")[1].cast("double").alias("p50"), F.col("_q")[2].cast("double").alias("p75"),
+        "max_prediction",
+    )
