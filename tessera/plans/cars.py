@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import encode, profile, split
+from tessera.operators import encode, neural, profile, split
 from tessera.operators.ranking import top_k
 from tessera.sources.tables import read_table
 
@@ -60,6 +60,46 @@ def car_listing_exact_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.exact_split_flags(ids, "listing_id", 0.2, SPLIT_SEED)
 
 
+NETWORK_INPUTS = [
+    "age_months", "km", "hp", "automatic", "doors", "quarterly_tax", "mfr_guarantee",
+    "guarantee_period", "airco", "automatic_airco", "cd_player", "powered_windows", "sport_model",
+    "tow_bar", *FUEL_COLUMNS,
+]
+NETWORK_SEED = 2
+
+
+def fit_price_network(spark: SparkSession, data_dir: str):
+    """The 17-5-5-1 price network trained on listings with known mileage outside the exact
+    one-fifth test part; returns (model, flagged rows)."""
+    cars = _cars(spark, data_dir).where(F.col("km").isNotNull())
+    rows = cars.select("listing_id", "price", *[c for c in NETWORK_INPUTS if c not in FUEL_COLUMNS],
+                       *fuel_indicators())
+    flagged = split.exact_split_flags(rows, "listing_id", 0.2, SPLIT_SEED).persist()
+    model = neural.fit_regressor(
+        flagged.where(~F.col("in_test")), "listing_id", NETWORK_INPUTS, "price",
+        hidden=(5, 5), epochs=20, batch=10, seed=NETWORK_SEED,
+    )
+    return model, flagged
+
+
+def car_price_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test sizes, test RMSE of the network and of the training mean price."""
+    model, flagged = fit_price_network(spark, data_dir)
+    train_mean = flagged.where(~F.col("in_test")).agg(F.avg(F.col("price").cast("double"))).scalar()
+    test = flagged.where(F.col("in_test"))
+    err = F.col("price").cast("double") - model.predict()
+    base = F.col("price").cast("double") - train_mean
+    out = flagged.agg(
+        F.count_if(~F.col("in_test")).alias("n_train"),
+        F.count_if(F.col("in_test")).alias("n_test"),
+    ).select(
+        "n_train", "n_test",
+        test.agg(F.sqrt(F.avg(err * err))).scalar().alias("test_rmse"),
+        test.agg(F.sqrt(F.avg(base * base))).scalar().alias("baseline_rmse"),
+    )
+    return out
+
+
 CAR_FUEL_DUMMIES_SQL = """
 SELECT listing_id,
        CASE WHEN lower(trim(fuel_type)) = 'cng' THEN 1 ELSE 0 END AS fuel_cng,
