@@ -1,8 +1,10 @@
 """Approximate aggregates for whole-log profiling.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and quantiles its
-Greenwald-Khanna summary (``percentile_approx``); both merge per-partition sketches, so no
-group is ever materialised in one task.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``): exact-list mode
+for small groups, HLL registers for large ones, relative standard error about 0.8% at
+``lg_k=14``; sketches merge across partitions (and can be stored and unioned later). Quantiles
+use Spark's Greenwald-Khanna summary (``percentile_approx``). No group is ever materialised in
+one task.
 
 ``heavy_hitters`` estimates the most frequent values with mergeable Misra-Gries summaries
 (Misra and Gries 1982; Agarwal et al. 2012): each task keeps at most ``counters`` counters,
@@ -15,18 +17,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.ranking import top_k
 
 
+def approx_distinct(col: str, lg_k: int = 14) -> Column:
+    """Estimated number of distinct non-NULL values of ``col`` (an aggregate expression)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+
+
 def approx_distinct_by(
-    df: DataFrame, keys: list[str], col: str, *, rsd: float = 0.01, out: str = "approx_users"
+    df: DataFrame, keys: list[str], col: str, *, lg_k: int = 14, out: str = "approx_users"
 ) -> DataFrame:
-    """Estimated distinct ``col`` values per group, relative standard deviation ``rsd``."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
+    """Estimated distinct ``col`` values per group."""
+    return df.groupBy(*keys).agg(approx_distinct(col, lg_k).alias(out))
 
 
 def approx_quartiles_by(

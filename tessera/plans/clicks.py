@@ -160,9 +160,9 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_users_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per named brand (HyperLogLog++, 1% standard error)."""
+    """Estimated distinct users per named brand (HLL sketch, about 0.8% standard error)."""
     ev = _events(spark, data_dir).where(F.col("brand").isNotNull())
-    return approx.approx_distinct_by(ev, ["brand"], "user_id", rsd=0.01)
+    return approx.approx_distinct_by(ev, ["brand"], "user_id")
 
 
 def approx_price_quartiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir).withColumn("event_date", utc_date("event_time"))
     return ev.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("n_events"),
-        F.approx_count_distinct("user_id", 0.01).cast("double").alias("approx_users"),
+        approx.approx_distinct("user_id").alias("approx_users"),
     )
 
 
