@@ -84,8 +84,10 @@ def heavy_hitters(
                 summary[key] = summary.get(key, 0) + int(n)
             summary = _misra_gries(summary, 2 * counters)
         summary = _misra_gries(summary, counters)
-        yield pd.DataFrame({col: list(summary.keys()), "_est": list(summary.values())},
-                           columns=[col, "_est"])
+        yield pd.DataFrame({
+            col: pd.Series(list(summary.keys()), dtype=object),
+            "_est": pd.Series(list(summary.values()), dtype="int64"),
+        })
 
     partial = df.select(col).mapInPandas(summarise, schema)
     merged = partial.groupBy(col).agg(F.sum("_est").cast("bigint").alias(out))
