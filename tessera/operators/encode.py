@@ -100,13 +100,29 @@ def fixed_indicators(col: str, values: Sequence[str], names: Sequence[str], *, n
 def std_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Divide each column by its sample standard deviation, without centring.
 
-    A column whose deviation is 0 or undefined becomes 0. The deviations come from one
-    aggregate that Spark runs as a scalar subquery, so the plan stays lazy.
+    The deviations are fitted in one aggregate pass (one number per column reaches the
+    driver, as with Spark ML's ``StandardScaler``) and applied as literals. A column whose
+    deviation is 0 or undefined becomes 0; NULL stays NULL.
     """
-    stats = df.agg(*[F.stddev_samp(F.col(f"`{c}`").cast("double")).alias(f"_s{i}") for i, c in enumerate(cols)])
+    row = df.agg(*[F.stddev_samp(F.col(f"`{c}`").cast("double")).alias(f"_s{i}") for i, c in enumerate(cols)]).first()
     scaled = []
     for i, c in enumerate(cols):
-        s = stats.select(f"_s{i}").scalar()
+        s = row[f"_s{i}"]
         x = F.col(f"`{c}`").cast("double")
-        scaled.append(F.when(x.isNull(), F.lit(None)).when(s > 0, x / s).otherwise(F.lit(0.0)).alias(c))
+        val = x / F.lit(float(s)) if s is not None and s > 0 else F.lit(0.0)
+        scaled.append(F.when(x.isNull(), F.lit(None).cast("double")).otherwise(val).alias(c))
     return df.select(*[F.col(f"`{k}`") for k in keep], *scaled)
+
+
+def dummy_columns(df: DataFrame, col: str, prefix: str | None = None, max_levels: int = MAX_LEVELS) -> DataFrame:
+    """Replace ``col`` by one 0/1 column per distinct non-NULL level (all k of them), in level
+    order, named ``<prefix>_<level>``. Levels are found in one distinct pass (count checked)."""
+    prefix = prefix or col
+    levels = [r[0] for r in df.where(F.col(f"`{col}`").isNotNull()).select(F.col(f"`{col}`").cast("string"))
+              .distinct().limit(max_levels + 1).collect()]
+    if len(levels) > max_levels:
+        raise ValueError(f"more than {max_levels} levels in {col}")
+    c = F.col(f"`{col}`").cast("string")
+    others = [F.col(f"`{x}`") for x in df.columns if x != col]
+    return df.select(*others, *[F.when(c.eqNullSafe(F.lit(lv)), 1).otherwise(0).alias(f"{prefix}_{lv}")
+                                for lv in sorted(levels)])

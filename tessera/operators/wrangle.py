@@ -32,3 +32,31 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def replace_whole_values(df: DataFrame, mapping: Mapping[str, str], cols: Sequence[str]) -> DataFrame:
     """Replace whole-cell values of ``cols`` by ``mapping``; NULL and other values stay."""
     return df.na.replace(dict(mapping), subset=list(cols))
+
+
+def cast_columns(df: DataFrame, cols: Sequence[str], to: str = "double") -> DataFrame:
+    """Cast ``cols`` to ``to``; under ANSI mode malformed text raises instead of turning NULL."""
+    wanted = set(cols)
+    return df.select(*[q(c).cast(to).alias(c) if c in wanted else q(c) for c in df.columns])
+
+
+def fill_by_column(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Fill NULLs of each named column with its own default."""
+    return df.fillna(dict(defaults))
+
+
+def distinct_row_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Number of distinct tuples of ``cols``, a NULL counting as a value (one row: ``n``)."""
+    return df.select(*[q(c) for c in cols]).distinct().agg(F.count(F.lit(1)).alias("n"))
+
+
+def join_feature_tables(tables: Sequence[DataFrame], key: str, fill: float | int = 0) -> DataFrame:
+    """Full outer join of per-entity feature tables on ``key``; gaps become ``fill``.
+
+    Prefer one conditional aggregate when the tables come from the same source: each join here
+    is a shuffle of both sides.
+    """
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.join(t, key, "full")
+    return out.fillna(fill)

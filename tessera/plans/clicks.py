@@ -184,7 +184,7 @@ def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns, over the raw table.
+# Equivalent SQL (DuckDB dialect) for each report over the raw table, used by the tests.
 
 USER_BEHAVIOR_FEATURES_SQL = """
 WITH counts AS (

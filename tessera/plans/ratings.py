@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators import profile
-from tessera.sources.tables import read_table
+from tessera.operators import profile, recommend, split
+from tessera.sources.tables import read_table, row_identity_cols
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -39,11 +40,6 @@ RATINGS_DESCRIBE_SQL = " UNION ALL ".join(
 
 # --- factor model ---------------------------------------------------------------------------
 
-from pyspark.sql import functions as F  # noqa: E402
-
-from tessera.operators import recommend, split  # noqa: E402
-from tessera.sources.tables import row_identity_cols  # noqa: E402
-
 SPLIT_SEED = 13
 ALS_SEED = 31
 CHOSEN_USERS = [1, 2, 3]

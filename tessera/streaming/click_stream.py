@@ -104,10 +104,14 @@ def daily_brand_purchases(events: DataFrame) -> DataFrame:
     )
 
 
+def _purchase_value(df: DataFrame) -> DataFrame:
+    return df.withColumn("purchase_value", F.coalesce("_value", F.lit(0.0))).drop("_value")
+
+
 def start_purchase_totals(spark: SparkSession, source: str, output: str, checkpoint: str, *, once: bool = True) -> StreamingQuery:
     totals = daily_brand_purchases(click_stream(spark, source))
-    prep = lambda df: df.withColumn("purchase_value", F.coalesce("_value", F.lit(0.0))).drop("_value")
-    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert_batches(output, prep)), checkpoint, once)
+    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert_batches(output, _purchase_value)),
+                  checkpoint, once)
 
 
 def read_purchase_totals(spark: SparkSession, output: str) -> DataFrame:

@@ -25,8 +25,10 @@ def test_csv_round_trip_keeps_awkward_text(spark):
 def test_posting_round_trip_is_exact(spark, odd):
     back = ingest.posting_csv_round_trip(spark, odd)
     orig = spark.read.parquet(f"{odd}/job_postings.parquet")
-    norm = lambda d: d.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
-                                for c, t in d.dtypes])
+    def norm(d):
+        return d.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
+                          for c, t in d.dtypes])
+
     assert norm(back).exceptAll(norm(orig)).count() == 0 and norm(orig).exceptAll(norm(back)).count() == 0
 
 
