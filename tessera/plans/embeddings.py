@@ -24,3 +24,10 @@ def embedding_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 EMBEDDING_FLATTEN_SQL = """
 SELECT vec_id, CASE WHEN len(embedding) = 64 THEN embedding END AS "values" FROM embeddings
 """
+
+EMBEDDING_MATRIX_ROWS_SQL = """
+SELECT vec_id,
+       CASE WHEN len(embedding) = 64 THEN [embedding[8 * i + 1 : 8 * i + 8] FOR i IN range(8)] END AS matrix,
+       label
+FROM embeddings
+"""

@@ -139,3 +139,19 @@ def start_user_features(spark: SparkSession, source: str, output: str, checkpoin
 
 def read_user_features(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/current")
+
+
+# Equivalent SQL (DuckDB dialect) for the final state of each stream, used by the tests.
+
+HOURLY_EVENT_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, event_time) + INTERVAL 1 HOUR AS window_end,
+       event_type, count(*) AS n_events
+FROM shop_events GROUP BY ALL
+"""
+
+PURCHASE_TOTALS_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, brand, count(*) AS n_purchases,
+       coalesce(sum(price), 0) AS purchase_value
+FROM shop_events WHERE event_type = 'purchase' GROUP BY ALL
+"""
