@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.stats import student_t_two_sided
 from tessera.operators.vectors import assemble
 
 COEFFICIENT_SCHEMA = T.StructType([
@@ -73,7 +74,8 @@ def coefficient_rows(fit: OlsFit) -> list[tuple]:
         if dof <= 0:
             raise ValueError("no residual degrees of freedom")
         s = fit.model.summary
-        se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
+        se, tv = s.coefficientStandardErrors, s.tValues
+        pv = [student_t_two_sided(t, dof) for t in tv]
     except Exception:
         se = tv = pv = [None] * len(terms)
     return [
