@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, language, urls
+from tessera.llm import bpe, language, repeats, simhash, urls
 from tessera.sources.tables import table_path
 
 URL_RULES = [
@@ -39,6 +39,18 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id of its group of near-duplicates."""
+    found = simhash.near_duplicates(_table(spark, data_dir, "documents"), "doc_id")
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 400 bytes and more that repeat."""
+    found = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL rules allow or block each page, and the rule that decides."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
