@@ -19,7 +19,8 @@ from tessera.llm.scratch import keep
 
 SEED = 42
 PIECE_BYTES = 1 << 20
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 1 << 15
+LEAST_DEPTH = 6  # levels of the trie that Spark walks, if the fingerprints don't need more
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -105,7 +106,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int, block_rows: int = BLOCK_
     whose prefixes differ in few enough bits meet. The rest of the walk runs inside the tasks, which
     return a link from each node to the smallest one it reaches there, never all pairs.
     """
-    depth = max(1, math.ceil(math.log2(max(prints.count(), 1) / block_rows)))
+    depth = max(LEAST_DEPTH, math.ceil(math.log2(max(prints.count(), 1) / block_rows)) + 1)
     flips = [sum(1 << i for i in bits) for n in range(max_bits + 1) for bits in combinations(range(depth), n)]
     prefix = F.shiftrightunsigned("fingerprint", 64 - depth)
     met = pair_blocks(
