@@ -131,8 +131,8 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     runs = keep(rows.select("id", "id2", F.col("text").cast("binary").alias("text")).mapInArrow(
         scan, "id long, id2 int, start array<int>, count array<int>, anchor array<long>, content array<long>"), "runs")
     runs = runs.select("id", "id2", F.inline(F.arrays_zip("start", "count", "anchor", "content")))
-    anchors = runs.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1").drop("n")
+    anchors = keep(runs.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1").drop("n"), "anchors")
     likely = keep(runs.join(anchors, "anchor").drop("anchor"), "runs")
 
     contents = likely.groupBy("content").agg(
