@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, language, repeats, simhash, urls
+from tessera.llm import bpe, embedding_dedup, language, mixing, neighbours, repeats, scratch, sharding, simhash, urls
 from tessera.sources.tables import table_path
 
 URL_RULES = [
@@ -51,6 +51,34 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources by weight takes from every document."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents"), "doc_id").select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight equal shards of the documents along a curve through language, source and size."""
+    text = F.coalesce("text", F.lit(""))
+    described = scratch.keep(_table(spark, data_dir, "documents").select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32")), "documents")
+    return sharding.hilbert_shards(described, "doc_id", ["lang", "source", "size"], 8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "lang", "source")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth embedding."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links at a cosine of 0.9 or more, group and representative of every embedding."""
+    return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"), "vec_id")
+
+
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL rules allow or block each page, and the rule that decides."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
