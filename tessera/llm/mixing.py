@@ -12,8 +12,9 @@ from tessera.llm.running import running_totals
 from tessera.llm.scratch import keep
 
 UNIT = 1 << 20  # rates are whole multiples of 1 / UNIT, so that sums don't depend on their order
-TOLERANCE = 1e-7
-MOST_STEPS = 100
+TOLERANCE = 1e-5
+MOST_STEPS = 60
+AT_LIMIT = 1e9  # a tilt that takes every document as often as allowed
 MENDS = 3  # documents of each source that may be taken once more or once less
 
 
@@ -48,9 +49,10 @@ def share_by_weight(sizes: list[int], weights: list[int], most: int) -> list[flo
 
 
 def _rate(most: int) -> Column:
-    """A document's rate in units: exponential in its size, at most ``most`` copies."""
+    """A document's rate in units: exponential in its size, at most ``most`` copies; 0 without words."""
     exponent = F.least(F.col("tilt") * F.col("size") / F.col("mean"), F.lit(20.0))
-    return F.least(F.round(F.exp(exponent) * UNIT), F.lit(float(most * UNIT))).cast("long")
+    rate = F.least(F.round(F.exp(exponent) * UNIT), F.lit(float(most * UNIT)))
+    return F.when(F.col("size") > 0, rate).otherwise(0).cast("long")
 
 
 def _with_sources(df: DataFrame, sources: list[Source]) -> DataFrame:
@@ -109,7 +111,8 @@ def mix_sources(df: DataFrame, key: str, source: str = "source", text: str = "te
     totals.sort(key=lambda r: (r.source is None, r.source or ""))
     targets = share_by_weight([r["size"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))], most)
     sources = balance(groups, [
-        Source(r.source, r["size"], t, max(r["size"] / r.n, 1.0)) for r, t in zip(totals, targets)], most)
+        Source(r.source, r["size"], t, max(r["size"] / r.n, 1.0), tilt=AT_LIMIT if t >= most * r["size"] else 0.0)
+        for r, t in zip(totals, targets)], most)
 
     rated = _with_sources(sized, sources).withColumns({"rate": _rate(most), "one": F.lit(1)})
     order = [F.col("source").asc_nulls_last(), F.col("size").desc(), F.xxhash64("key"), F.col("key")]
@@ -129,7 +132,7 @@ def _mend(copied: DataFrame, most: int) -> DataFrame:
     gaps = copied.groupBy("source").agg(
         (F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")).withColumnRenamed("source", "_name")
     left = F.abs(F.abs("gap") - F.col("size"))
-    may = (left < F.abs("gap")) & F.when(F.col("gap") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
+    may = (left < F.abs("gap")) & (F.col("size") > 0) & F.when(F.col("gap") > 0, F.col("copies") < most).otherwise(F.col("copies") > 0)
     chosen = copied.join(gaps, F.expr("source <=> _name")).where(may).groupBy("source").agg(
         F.min(F.struct(left.alias("left"), "one_before", F.signum("gap").cast("int").alias("change"))).alias("best")
     ).select("best.one_before", "best.change")

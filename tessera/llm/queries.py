@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, embedding_dedup, language, mixing, neighbours, repeats, scratch, sharding, simhash, urls
+from tessera.llm import bpe, embedding_dedup, extraction, language, mixing, neighbours, repeats, scratch, sharding, simhash, urls
 from tessera.sources.tables import table_path
 
 URL_RULES = [
@@ -79,6 +79,12 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_vectors(_table(spark, data_dir, "embeddings"), "vec_id")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices and other boilerplate."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extraction.extract_text(pages).select("page_id", "url", "text", F.length("text").alias("n_chars"))
+
+
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the URL rules allow or block each page, and the rule that decides."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")

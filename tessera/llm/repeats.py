@@ -20,13 +20,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.scratch import keep
+from tessera.llm.scratch import join_sized, keep
 
 PIECE_BYTES = 1 << 20  # very long texts are scanned in pieces that overlap by a window
-BROADCAST_CELLS = 2_000_000  # about 32 MB; larger tables are joined by a shuffle
 
 
 @lru_cache(maxsize=1)
@@ -91,12 +90,6 @@ def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
         pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(values.astype(kind.to_pandas_dtype())))
 
 
-def _join(df: DataFrame, side: DataFrame, cells: str, how: str) -> DataFrame:
-    """Join by row id; ``side`` is sent to all machines only if it is known to be small."""
-    total = side.agg(F.sum(F.size(cells) + 3)).first()[0] or 0
-    return df.join(F.broadcast(side) if total <= BROADCAST_CELLS else side, ["id", "id2"], how)
-
-
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """The repeated byte ranges of each row, merged: ``id``, ``id2``, ``spans`` (start, end).
 
@@ -141,7 +134,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     open_runs = keep(
         contents.where("differ").select("run.*", (F.col("n") == 1).alias("single"))
         .groupBy("id", "id2").agg(F.collect_list(F.struct("start", "count", "single")).alias("runs")), "runs")
-    windows = _join(rows, open_runs, "runs", "inner").select(
+    windows = join_sized(rows, open_runs, ["id", "id2"], "inner", 2 + 3 * F.size("runs")).select(
         "id", "id2", F.col("text").cast("binary").alias("text"), "runs"
     ).mapInArrow(hash_windows, "id long, id2 int, start int, window long, single boolean")
     repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
@@ -189,8 +182,17 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text", length: int = 40
         return pa.array(kept, pa.binary())
 
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    return _join(rows, spans, "spans", "left").withColumns({
+    return join_sized(rows, spans, ["id", "id2"], "left", 2 + 2 * F.size("spans")).withColumns({
         "kept": cut(F.col(text).cast("binary"), "spans"), "n_bytes": size,
         "n_removed": F.coalesce(F.aggregate("spans", F.lit(0), lambda n, s: n + s.end - s.start), F.lit(0)).cast("long"),
         "n_spans": F.coalesce(F.size("spans"), F.lit(0)).cast("long"),
     }).drop("id", "id2", "spans")
+
+
+def whole_characters(column: str) -> Column:
+    """UTF-8 bytes as text, without the parts of characters that a cut has left."""
+    @F.arrow_udf("string")
+    def text(data: pa.Array) -> pa.Array:
+        return pa.array((None if d is None else d.decode("utf-8", "ignore") for d in data.to_pylist()), pa.string())
+
+    return text(column)

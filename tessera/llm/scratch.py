@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tessera.conf import new_run_dir
 
 
+BROADCAST_CELLS = 2_000_000  # about 32 MB
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a table in the shared folder and return the table.
 
@@ -17,3 +23,14 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_sized(df: DataFrame, side: DataFrame, on: Sequence[str], how: str, cells: Column | None = None) -> DataFrame:
+    """Join a wide table with a narrow one, without moving the wide one if the other is small.
+
+    ``side`` is a kept table and ``cells`` the number of values in one of its rows, by default the
+    number of its columns. Up to BROADCAST_CELLS it is sent to all machines; beyond that both sides
+    are shuffled. The result is the same.
+    """
+    total = side.agg(F.sum(F.lit(len(side.columns)) if cells is None else cells)).first()[0] or 0
+    return df.join(F.broadcast(side) if total <= BROADCAST_CELLS else side, list(on), how)
