@@ -14,6 +14,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.scratch import small_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECE_CHARS = 1 << 18
@@ -66,7 +68,7 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_id
         encoding = _encoding(shared.value)
         return pa.array((encode_text(encoding, t.as_py() or "") for t in texts), pa.binary())
 
-    return df.withColumn(ids, encoded(text))
+    return small_batches(df).withColumn(ids, encoded(text))
 
 
 def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -82,4 +84,4 @@ def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", out: str = "deco
         return pa.array(
             (encoding.decode_bytes(np.frombuffer(r.as_py() or b"", "<u4").tolist()) for r in rows), pa.binary())
 
-    return df.withColumn(out, decoded(ids))
+    return small_batches(df).withColumn(out, decoded(ids))

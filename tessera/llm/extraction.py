@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.scratch import small_batches
+
 # Elements that don't end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
@@ -191,4 +193,4 @@ def extract_text(df: DataFrame, page: str = "html", out: str = "text") -> DataFr
     def extracted(pages: pa.Array) -> pa.Array:
         return pa.array((main_text(p.as_py() or "") for p in pages), pa.string())
 
-    return df.withColumn(out, extracted(page))
+    return small_batches(df).withColumn(out, extracted(page))

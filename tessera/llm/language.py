@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import uniform_draw
+from tessera.llm.scratch import small_batches
 
 ORDERS = (2, 3)  # lengths of the n-grams
 BUCKETS = 1 << 16  # n-grams are hashed to so many features
-BLOCK_CHARS = 1 << 21  # texts are scored in blocks of about this size
+BLOCK_CHARS = 1 << 18  # texts are scored in blocks of about this size
 UNKNOWN = "und"
 
 
@@ -87,7 +88,7 @@ def fit_languages(
     The model is fitted on about ``rows_per_language`` whole texts of each language, chosen by the
     hash of ``key``, so that reruns learn the same. Only language x feature counts reach the driver.
     """
-    labelled = labelled.select(
+    labelled = small_batches(labelled).select(
         F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")
     ).where("text is not null and label is not null")
     rows = {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -155,5 +156,5 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text")
         return pa.StructArray.from_arrays(
             [pa.array(names[best], pa.string()), pa.array(score)], names=["lang_pred", "score"])
 
-    return df.withColumn("_found", identified(text)).withColumns(
+    return small_batches(df).withColumn("_found", identified(text)).withColumns(
         {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")

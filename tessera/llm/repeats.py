@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.scratch import join_sized, keep
+from tessera.llm.scratch import join_sized, keep, small_batches
 
-PIECE_BYTES = 1 << 20  # very long texts are scanned in pieces that overlap by a window
+PIECE_BYTES = 1 << 18  # very long texts are scanned in pieces that overlap by a window
 
 
 @lru_cache(maxsize=1)
@@ -167,7 +167,7 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text", length: int = 40
     Texts are UTF-8 bytes, a null text is empty; ``kept`` may begin or end within a character.
     Repeated rows are copies of one another, whatever their keys.
     """
-    rows = df.withColumns({"id": F.xxhash64(key, text), "id2": F.hash(text, key)})
+    rows = small_batches(df).withColumns({"id": F.xxhash64(key, text), "id2": F.hash(text, key)})
     spans = repeated_spans(rows.select("id", "id2", F.col(text).alias("text")), length)
 
     @F.arrow_udf("binary")

@@ -11,6 +11,15 @@ from tessera.conf import new_run_dir
 
 
 BROADCAST_CELLS = 2_000_000  # about 32 MB
+TEXTS_PER_BATCH = 500
+
+
+def small_batches(df: DataFrame) -> DataFrame:
+    """Let the session send whole texts to Python in small batches, to bound a worker's memory."""
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key, "10000")) <= TEXTS_PER_BATCH:
+        conf.set(key, str(TEXTS_PER_BATCH))
+    return df
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.buckets import local_roots, pair_blocks
 from tessera.llm.components import connected_components
-from tessera.llm.scratch import keep
+from tessera.llm.scratch import keep, small_batches
 
 SEED = 42
 PIECE_BYTES = 1 << 20
@@ -58,7 +58,7 @@ def add_fingerprints(df: DataFrame, text: str, shingle: int, out: str = "fingerp
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array((fingerprint(t.as_py() or "", shingle) for t in texts), pa.int64())
 
-    return df.withColumn(out, fingerprints(text))
+    return small_batches(df).withColumn(out, fingerprints(text))
 
 
 def trie_links(left: np.ndarray, right: np.ndarray, max_bits: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
