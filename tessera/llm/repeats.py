@@ -91,9 +91,9 @@ def _lists(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """The repeated byte ranges of each row, merged: ``id``, ``id2``, ``spans`` (start, end).
+    """The repeated byte ranges of each row, merged: ``_row``, ``_row2``, ``_spans`` (start, end).
 
-    ``rows`` has a text under the row id ``id``, ``id2``. Rows without repeats are absent.
+    ``rows`` has a text under the row id ``_row``, ``_row2``. Rows without repeats are absent.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,15 +101,15 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
             long = [i for i, t in enumerate(texts) if len(t) >= length]
             columns = list(zip(*(anchored_runs(texts[i], length) for i in long))) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(long, pa.int64())), batch["id2"].take(pa.array(long, pa.int64())),
+                [batch["_row"].take(pa.array(long, pa.int64())), batch["_row2"].take(pa.array(long, pa.int64())),
                  _lists(list(columns[0]), pa.int32()), _lists(list(columns[1]), pa.int32()),
                  _lists([c.view(np.int64) for c in columns[2]], pa.int64()),
                  _lists([c.view(np.int64) for c in columns[3]], pa.int64())],
-                names=["id", "id2", "start", "count", "anchor", "content"])
+                names=["_row", "_row2", "start", "count", "anchor", "content"])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for id_, id2, text, runs in zip(*(batch[c] for c in ("id", "id2", "text", "runs"))):
+            for id_, id2, text, runs in zip(*(batch[c] for c in ("_row", "_row2", "text", "runs"))):
                 data, runs = _bytes(text), runs.as_py()
                 places = [np.arange(r["start"], r["start"] + r["count"]) for r in runs]
                 hashes = [window_hashes(data[r["start"]:r["start"] + r["count"] - 1 + length], length) for r in runs]
@@ -119,26 +119,26 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                     [pa.array(np.full(n, id_.as_py())), pa.array(np.full(n, id2.as_py(), np.int32)),
                      pa.array(np.concatenate(places).astype(np.int32)),
                      pa.array(np.concatenate(hashes).view(np.int64)), pa.array(single)],
-                    names=["id", "id2", "start", "window", "single"])
+                    names=["_row", "_row2", "start", "window", "single"])
 
-    runs = keep(rows.select("id", "id2", F.col("text").cast("binary").alias("text")).mapInArrow(
-        scan, "id long, id2 int, start array<int>, count array<int>, anchor array<long>, content array<long>"), "runs")
-    runs = runs.select("id", "id2", F.inline(F.arrays_zip("start", "count", "anchor", "content")))
+    runs = keep(rows.select("_row", "_row2", F.col("text").cast("binary").alias("text")).mapInArrow(
+        scan, "_row long, _row2 int, start array<int>, count array<int>, anchor array<long>, content array<long>"), "runs")
+    runs = runs.select("_row", "_row2", F.inline(F.arrays_zip("start", "count", "anchor", "content")))
     anchors = keep(runs.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1").drop("n"), "anchors")
     likely = keep(runs.join(anchors, "anchor").drop("anchor"), "runs")
 
     contents = likely.groupBy("content").agg(
-        F.count("*").alias("n"), F.first("differ").alias("differ"), F.min(F.struct("id", "id2", "start", "count")).alias("run"))
-    whole = likely.join(contents.where("n > 1").select("content"), "content").select("id", "id2", "start", "count")
+        F.count("*").alias("n"), F.first("differ").alias("differ"), F.min(F.struct("_row", "_row2", "start", "count")).alias("run"))
+    whole = likely.join(contents.where("n > 1").select("content"), "content").select("_row", "_row2", "start", "count")
     open_runs = keep(
         contents.where("differ").select("run.*", (F.col("n") == 1).alias("single"))
-        .groupBy("id", "id2").agg(F.collect_list(F.struct("start", "count", "single")).alias("runs")), "runs")
-    windows = join_sized(rows, open_runs, ["id", "id2"], "inner", 2 + 3 * F.size("runs")).select(
-        "id", "id2", F.col("text").cast("binary").alias("text"), "runs"
-    ).mapInArrow(hash_windows, "id long, id2 int, start int, window long, single boolean")
+        .groupBy("_row", "_row2").agg(F.collect_list(F.struct("start", "count", "single")).alias("runs")), "runs")
+    windows = join_sized(rows, open_runs, ["_row", "_row2"], "inner", 2 + 3 * F.size("runs")).select(
+        "_row", "_row2", F.col("text").cast("binary").alias("text"), "runs"
+    ).mapInArrow(hash_windows, "_row long, _row2 int, start int, window long, single boolean")
     repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    partly = windows.where("single").join(repeated, "window").select("id", "id2", "start", F.lit(1).alias("count"))
+    partly = windows.where("single").join(repeated, "window").select("_row", "_row2", "start", F.lit(1).alias("count"))
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
     def merge(starts: pa.Array, counts: pa.Array) -> pa.Array:
@@ -154,9 +154,9 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         return pa.array(merged, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
     return keep(
-        whole.unionByName(partly).groupBy("id", "id2")
+        whole.unionByName(partly).groupBy("_row", "_row2")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
-        .select("id", "id2", merge("starts", "counts").alias("spans")), "spans")
+        .select("_row", "_row2", merge("starts", "counts").alias("_spans")), "spans")
 
 
 def remove_repeats(df: DataFrame, key: str, text: str = "text", length: int = 400) -> DataFrame:
@@ -167,8 +167,8 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text", length: int = 40
     Texts are UTF-8 bytes, a null text is empty; ``kept`` may begin or end within a character.
     Repeated rows are copies of one another, whatever their keys.
     """
-    rows = small_batches(df).withColumns({"id": F.xxhash64(key, text), "id2": F.hash(text, key)})
-    spans = repeated_spans(rows.select("id", "id2", F.col(text).alias("text")), length)
+    rows = small_batches(df).withColumns({"_row": F.xxhash64(key, text), "_row2": F.hash(text, key)})
+    spans = repeated_spans(rows.select("_row", "_row2", F.col(text).alias("text")), length)
 
     @F.arrow_udf("binary")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -182,11 +182,11 @@ def remove_repeats(df: DataFrame, key: str, text: str = "text", length: int = 40
         return pa.array(kept, pa.binary())
 
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
-    return join_sized(rows, spans, ["id", "id2"], "left", 2 + 2 * F.size("spans")).withColumns({
-        "kept": cut(F.col(text).cast("binary"), "spans"), "n_bytes": size,
-        "n_removed": F.coalesce(F.aggregate("spans", F.lit(0), lambda n, s: n + s.end - s.start), F.lit(0)).cast("long"),
-        "n_spans": F.coalesce(F.size("spans"), F.lit(0)).cast("long"),
-    }).drop("id", "id2", "spans")
+    return join_sized(rows, spans, ["_row", "_row2"], "left", 2 + 2 * F.size("_spans")).withColumns({
+        "kept": cut(F.col(text).cast("binary"), "_spans"), "n_bytes": size,
+        "n_removed": F.coalesce(F.aggregate("_spans", F.lit(0), lambda n, s: n + s.end - s.start), F.lit(0)).cast("long"),
+        "n_spans": F.coalesce(F.size("_spans"), F.lit(0)).cast("long"),
+    }).drop("_row", "_row2", "_spans")
 
 
 def whole_characters(column: str) -> Column:
