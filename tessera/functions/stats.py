@@ -1,61 +1,12 @@
-"""Tail probabilities for coefficient tests, accurate far into the tails.
-
-The two-sided Student-t p-value is the regularised incomplete beta I_x(df/2, 1/2) at
-x = df / (df + t^2), evaluated by Lentz's continued fraction (as in standard numerical
-references), which keeps relative precision where 1 - cdf(t) would round to 0.
-"""
+"""Tail probabilities for coefficient tests."""
 
 from __future__ import annotations
 
 import math
 
 
-def _beta_cf(a: float, b: float, x: float) -> float:
-    tiny, eps = 1e-300, 3e-16
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < eps:
-            break
-    return h
-
-
-def reg_incomplete_beta(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _beta_cf(b, a, 1.0 - x) / b
-
-
-def student_t_two_sided(t: float, dof: float) -> float | None:
-    """P(|T| >= |t|) for Student's t with ``dof`` degrees of freedom."""
-    if t is None or dof is None or dof <= 0 or not math.isfinite(t):
-        return None
-    return reg_incomplete_beta(dof / 2.0, 0.5, dof / (dof + t * t))
-
-
 def normal_two_sided(z: float) -> float | None:
-    """P(|Z| >= |z|) for a standard normal Z."""
+    """P(|Z| >= |z|) for a standard normal Z, accurate far into the tails."""
     if z is None or not math.isfinite(z):
         return None
     return math.erfc(abs(z) / math.sqrt(2.0))

@@ -12,12 +12,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.stats import student_t_two_sided
 from tessera.operators.vectors import assemble
 
 COEFFICIENT_SCHEMA = T.StructType([
@@ -70,14 +70,13 @@ def coefficient_rows(fit: OlsFit) -> list[tuple]:
     estimates = list(fit.model.coefficients.toArray()) + [fit.model.intercept]
     terms = list(fit.features) + ["intercept"]
     dof = fit.n - len(fit.features) - 1
-    try:
-        if dof <= 0:
-            raise ValueError("no residual degrees of freedom")
+    se = tv = pv = [None] * len(terms)
+    if dof > 0:
         s = fit.model.summary
-        se, tv = s.coefficientStandardErrors, s.tValues
-        pv = [student_t_two_sided(t, dof) for t in tv]
-    except Exception:
-        se = tv = pv = [None] * len(terms)
+        try:
+            se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
+        except UnsupportedOperationException:  # the solver has no inverse of a rank-deficient design
+            pass
     return [
         (t, _finite(e), _finite(a) if a is not None else None, _finite(b) if b is not None else None,
          _finite(c) if c is not None else None)

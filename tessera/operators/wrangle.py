@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +27,8 @@ def fill_numeric_nulls(df: DataFrame, value: float | int) -> DataFrame:
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Project ``cols`` and drop every row with a NULL among them."""
-    return df.select(*[q(c) for c in cols]).na.drop(how="any")
+    """Project ``cols`` and drop every row with a NULL among them; NaN is a value and stays."""
+    return df.select(*[q(c) for c in cols]).where(reduce(and_, (q(c).isNotNull() for c in cols)))
 
 
 def replace_whole_values(df: DataFrame, mapping: Mapping[str, str], cols: Sequence[str]) -> DataFrame:

@@ -87,7 +87,7 @@ def ad_feature_zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     n_docs = ads.agg(F.count(F.lit(1))).scalar()
     v_size = vocab.agg(F.count(F.lit(1))).scalar()
     # Terms whose weight is non-zero: those missing from at least one advert.
-    weighted = F.broadcast(vocab.where(F.col("doc_count") < n_docs).select(F.col("term").alias("_t")))
+    weighted = vocab.where(F.col("doc_count") < n_docs).select(F.col("term").alias("_t"))
     per_ad = (
         toks.select("ad_id", "length", F.explode_outer(F.array_distinct("tokens")).alias("term"))
         .join(weighted, F.col("term") == F.col("_t"), "left")
@@ -104,7 +104,7 @@ def fit_ad_model(spark: SparkSession, data_dir: str):
     vocabulary and IDF from training rows, TF-IDF plus text length, unpenalised logistic
     regression. Returns (pipeline model, train, test)."""
     ads = _ads(spark, data_dir)
-    labels = F.broadcast(class_codebook(ads).select("ad_class", "label"))
+    labels = class_codebook(ads).select("ad_class", "label")
     toks = tokenised(ads).join(labels, "ad_class")
     train, test = split.keyed_split(toks, ["ad_id"], 0.4, SPLIT_SEED)
     train = train.persist()

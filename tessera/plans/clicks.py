@@ -46,7 +46,7 @@ def distinct_brand_and_user_counts(spark: SparkSession, data_dir: str) -> DataFr
     ev = _events(spark, data_dir)
     named = F.count_distinct("brand")
     return ev.agg(
-        (named + F.max(F.col("brand").isNull().cast("int"))).cast("bigint").alias("n_brand_values"),
+        (named + F.coalesce(F.max(F.col("brand").isNull().cast("int")), F.lit(0))).cast("bigint").alias("n_brand_values"),
         named.alias("n_named_brands"),
         F.count_distinct("user_id").alias("n_users"),
     )

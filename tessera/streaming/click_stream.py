@@ -17,13 +17,15 @@ from tessera.sources.tables import SCHEMAS
 from tessera.streaming.sinks import read_latest, upsert_batches
 
 
-def click_stream(spark: SparkSession, source: str, *, files_per_batch: int = 1) -> DataFrame:
-    """The click log as a stream of Parquet files under ``source`` (a folder or glob)."""
-    return (
-        spark.readStream.schema(SCHEMAS["shop_events"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def click_stream(spark: SparkSession, source: str, *, files_per_batch: int | None = None) -> DataFrame:
+    """The click log as a stream of Parquet files under ``source`` (a folder or glob).
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(SCHEMAS["shop_events"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:

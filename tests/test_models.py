@@ -130,15 +130,3 @@ def test_fraud_report_laws(spark, sf001):
     assert abs(rep["n_test"] - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
     scores = postings.posting_fraud_scores(spark, sf001)
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
-
-
-def test_t_tail_matches_spark_where_spark_is_precise(spark, sf001):
-    from tessera.functions.stats import student_t_two_sided
-
-    fit = shoppers.fit_spend_model(spark, sf001)
-    s = fit.model.summary
-    for t, p in zip(s.tValues, s.pValues):
-        if p > 1e-8:
-            assert abs(student_t_two_sided(t, fit.n - 5) - p) < 1e-9
-    assert abs(student_t_two_sided(2.0, 10) - 0.07338803477074) < 1e-10
-    assert 0 < student_t_two_sided(60.0, 400) < 1e-100
