@@ -18,6 +18,7 @@ SAMPLE_ROWS = 8192  # the graph and the router are fitted on about so many vecto
 PARTS = 16
 BLOCK_ROWS = 4096
 RECALL = 0.96  # aimed at on the sample, to stay above 0.9 on the whole table
+STRIP = 128  # rows of one matrix product while fitting, to bound the driver's memory
 TIE = 1e-9  # candidates this close to the last place are scored again exactly
 
 
@@ -35,10 +36,10 @@ class Router:
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     """For each vector the ``k`` others with the largest inner product."""
     k, found = min(k, len(vectors) - 1), []
-    for at in range(0, len(vectors), 1024):
-        scores = vectors[at:at + 1024] @ vectors.T
+    for at in range(0, len(vectors), STRIP):
+        scores = vectors[at:at + STRIP] @ vectors.T
         scores[np.arange(len(scores)), at + np.arange(len(scores))] = -np.inf
-        found.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+        found.append(np.argpartition(scores, -k, axis=1)[:, -k:].copy())
     return np.concatenate(found)
 
 
