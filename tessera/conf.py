@@ -30,3 +30,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/tessera/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession) -> str:
+    """The shared folder itself, the same for every session, for results that later runs read.
+
+    Spark gives each session a sub-folder of its own for checkpoints, so the setting is read
+    first; without it (one session only) that sub-folder has to do.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")

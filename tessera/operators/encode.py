@@ -126,3 +126,18 @@ def dummy_columns(df: DataFrame, col: str, prefix: str | None = None, max_levels
     others = [F.col(f"`{x}`") for x in df.columns if x != col]
     return df.select(*others, *[F.when(c.eqNullSafe(F.lit(lv)), 1).otherwise(0).alias(f"{prefix}_{lv}")
                                 for lv in sorted(levels)])
+
+
+def dense_index(df: DataFrame, col: str, out: str = "index", buckets: int = 4096) -> DataFrame:
+    """The distinct non-NULL values of ``col``, numbered from 0 without gaps in 32 bits.
+
+    Values are numbered within hash buckets, and each bucket starts where the one before ends,
+    so no task orders all values. The numbers depend on the set of values alone.
+    """
+    values = df.select(col).where(F.col(col).isNotNull()).distinct().withColumn(
+        "_b", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    sizes = values.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    starts = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_b").orderBy(col)) - 1
+    return values.withColumn("_p", place).join(starts, "_b").select(
+        col, (F.col("_start") + F.col("_p")).cast("int").alias(out))

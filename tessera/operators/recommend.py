@@ -1,77 +1,129 @@
-"""Explicit-feedback matrix factorisation (ALS) and top-n recommendations.
+"""Matrix factorisation (ALS) for explicit or implicit feedback, and top-n recommendations.
 
 Spark ML's ALS shuffles factor blocks per half-iteration and builds recommendations by a
 blocked product of factor matrices with a per-block top-n, so no user's or item's ratings or
-candidates are ever gathered in one place beyond ``n`` per key.
+candidates are ever gathered in one place beyond ``n`` per key. ALS takes 32-bit ids only, so
+users and items are numbered first; the numbering is kept with the factors.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-
-def als_fit(
-    ratings: DataFrame, *, user: str = "user_id", item: str = "movie_id", rating: str = "rating",
-    rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 0,
-) -> ALSModel:
-    """Factorise explicit ratings; rows whose user or item is unknown score NULL-free (dropped)."""
-    data = ratings.select(
-        F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item),
-        F.col(rating).cast("float").alias(rating),
-    )
+from tessera.operators.encode import dense_index
+
+
+@dataclass
+class FactorModel:
+    """User and item factors with the original ids: ``users`` and ``items`` map id to ``index``."""
+
+    als: ALSModel
+    users: DataFrame
+    items: DataFrame
+
+    def save(self, path: str) -> None:
+        self.als.save(f"{path}/als")
+        self.users.write.parquet(f"{path}/users")
+        self.items.write.parquet(f"{path}/items")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> FactorModel:
+        return FactorModel(ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/users"),
+                           spark.read.parquet(f"{path}/items"))
+
+    def user_factors(self) -> DataFrame:
+        """The user's id and ``features`` (array<float>)."""
+        return _named(self.als.userFactors, self.users)
+
+    def item_factors(self) -> DataFrame:
+        """The item's id and ``features`` (array<float>)."""
+        return _named(self.als.itemFactors, self.items)
+
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` with a ``prediction`` column; pairs with an unknown user or item are dropped."""
+        known = pairs.join(self.users.withColumnRenamed("index", "_user"), self.users.columns[0]).join(
+            self.items.withColumnRenamed("index", "_item"), self.items.columns[0])
+        return self.als.transform(known).select(*pairs.columns, "prediction")
+
+    def recommend_items(self, n: int = 10, users: DataFrame | None = None) -> DataFrame:
+        """Top ``n`` items per user: all users with factors, or those among the ids in ``users``."""
+        if users is None:
+            recs = self.als.recommendForAllUsers(n)
+        else:
+            recs = self.als.recommendForUserSubset(_indexes(users, self.users, "_user"), n)
+        return _ranked(recs, "_user", "_item", self.users, self.item_factors(), self.items, n)
+
+    def recommend_users(self, n: int = 10, items: DataFrame | None = None) -> DataFrame:
+        """Top ``n`` users per item: all items with factors, or those among the ids in ``items``."""
+        if items is None:
+            recs = self.als.recommendForAllItems(n)
+        else:
+            recs = self.als.recommendForItemSubset(_indexes(items, self.items, "_item"), n)
+        return _ranked(recs, "_item", "_user", self.items, self.user_factors(), self.users, n)
+
+
+def fit_factors(
+    ratings: DataFrame, user: str, item: str, rating: str, *, rank: int = 10, max_iter: int = 10,
+    reg: float = 0.1, seed: int = 0, implicit: bool = False, alpha: float = 1.0, nonnegative: bool = False,
+    blocks: int | None = None,
+) -> FactorModel:
+    """Factorise ratings or, with ``implicit``, interaction strengths weighted by ``alpha``.
+
+    Users and items are dealt to ``blocks`` blocks each, by default one for every core of the
+    cluster (ten at least). Rows with a NULL id are left out.
+    """
+    users, items = dense_index(ratings, user), dense_index(ratings, item)
+    data = ratings.join(users.withColumnRenamed("index", "_user"), user).join(
+        items.withColumnRenamed("index", "_item"), item).select("_user", "_item", F.col(rating).cast("float").alias("_rating"))
+    n_blocks = blocks or max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
-        rank=rank, maxIter=max_iter, regParam=reg, userCol=user, itemCol=item, ratingCol=rating,
-        implicitPrefs=False, nonnegative=False, coldStartStrategy="drop", seed=seed,
+        rank=rank, maxIter=max_iter, regParam=reg, userCol="_user", itemCol="_item", ratingCol="_rating",
+        implicitPrefs=implicit, alpha=alpha, nonnegative=nonnegative, coldStartStrategy="drop", seed=seed,
+        numUserBlocks=n_blocks, numItemBlocks=n_blocks,
     )
-    return als.fit(data)
-
-
-def _ranked(recs: DataFrame, key: str, other: str, n: int) -> DataFrame:
-    """Explode ``recommendations`` into (key, rank, other, score), score descending with ties
-    to the smaller id."""
-    ordered = F.sort_array(F.transform(
-        F.col("recommendations"),
-        lambda r: F.struct((-r["rating"]).alias("neg"), r[other].alias("id"), r["rating"].alias("score")),
-    ))
-    return recs.select(F.col(key).cast("bigint").alias(key), F.posexplode(ordered).alias("pos", "r")).select(
-        key, (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.id").cast("bigint").alias(other), F.col("r.score").alias("score"),
-    ).where(F.col("rank") <= n)
+    return FactorModel(als.fit(data), users, items)
 
 
-def recommend_for_users(model: ALSModel, n: int = 10, users: DataFrame | None = None) -> DataFrame:
-    """Top ``n`` items per user (all users with factors, or the distinct known ``users``)."""
-    user, item = model.getUserCol(), model.getItemCol()
-    if users is None:
-        recs = model.recommendForAllUsers(n)
-    else:
-        recs = model.recommendForUserSubset(users.select(F.col(user).cast("int").alias(user)).distinct(), n)
-    return _ranked(recs, user, item, n)
+def _named(factors: DataFrame, names: DataFrame) -> DataFrame:
+    return names.join(factors, F.col("index") == F.col("id")).select(names.columns[0], "features")
 
 
-def recommend_for_items(model: ALSModel, n: int = 10, items: DataFrame | None = None) -> DataFrame:
-    """Top ``n`` users per item (all items with factors, or the distinct known ``items``)."""
-    user, item = model.getUserCol(), model.getItemCol()
-    if items is None:
-        recs = model.recommendForAllItems(n)
-    else:
-        recs = model.recommendForItemSubset(items.select(F.col(item).cast("int").alias(item)).distinct(), n)
-    return _ranked(recs, item, user, n)
+def _indexes(ids: DataFrame, names: DataFrame, out: str) -> DataFrame:
+    return names.join(ids.distinct(), names.columns[0], "left_semi").select(F.col("index").alias(out))
 
 
-def score(model: ALSModel, pairs: DataFrame) -> DataFrame:
-    """``pairs`` with a ``prediction`` column; pairs with an unknown user or item are dropped."""
-    user, item = model.getUserCol(), model.getItemCol()
-    cast = pairs.withColumn(user, F.col(user).cast("int")).withColumn(item, F.col(item).cast("int"))
-    return model.transform(cast)
+def _twins(factors: DataFrame, names: DataFrame, n: int) -> DataFrame:
+    """For each index, the ``n`` smallest ids that have the very same factors, its own included.
 
+    Equal factors are common: whoever rated only the same movie alike gets the same ones.
+    """
+    name = names.columns[0]
+    w = Window.partitionBy("features").orderBy(name)
+    least = factors.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
+    groups = least.groupBy("features").agg(F.sort_array(F.collect_list(name)).alias("twins"))
+    return factors.join(groups, "features").join(names, name).select("index", "twins")
 
-def factor_table(model: ALSModel, which: str = "user") -> DataFrame:
-    """``id`` and ``features`` (array<float>) of the user or item factors."""
-    return model.userFactors if which == "user" else model.itemFactors
 
+def _ranked(
+    recs: DataFrame, key: str, other: str, key_names: DataFrame, factors: DataFrame, names: DataFrame, n: int,
+) -> DataFrame:
+    """(key, rank, other, score) by original ids, score descending with ties to the smaller id.
 
-def prediction_column(model: ALSModel) -> Column:
-    return F.col(model.getPredictionCol())
+    Spark lists any of several ids with the same score. Each listed id therefore stands for all
+    ids with its factors, whose ``n`` smallest compete for the places.
+    """
+    listed = recs.select(key, F.inline("recommendations")).join(
+        _twins(factors, names, n), F.col(other) == F.col("index"))
+    groups = listed.groupBy(key, "twins").agg(F.max("rating").alias("score")).groupBy(key).agg(
+        F.collect_list(F.struct("score", "twins")).alias("_g"))
+    places = F.flatten(F.transform("_g", lambda g: F.transform(
+        g["twins"], lambda i: F.struct((-g["score"]).alias("neg"), i.alias("id"), g["score"].alias("score")))))
+    best = F.slice(F.sort_array(places), 1, n)
+    key_name, name = key_names.columns[0], names.columns[0]
+    return groups.join(key_names, F.col(key) == F.col("index")).select(
+        key_name, F.posexplode(best).alias("_pos", "_r")).select(
+        key_name, (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_r.id").alias(name), F.col("_r.score").alias("score"))

@@ -32,6 +32,13 @@ def keyed_split(
     return df.where(~flag), df.where(flag)
 
 
+def draw_distinct(df: DataFrame, col: str, n: int, seed: int) -> DataFrame:
+    """``n`` distinct non-NULL values of ``col`` drawn at random, each equally likely however
+    many rows it has; all values if there are fewer."""
+    values = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return values.orderBy(key_hash([col], seed), col).limit(n)
+
+
 def exact_split_flags(
     df: DataFrame, key: str, fraction: float, seed: int, *, out: str = "in_test"
 ) -> DataFrame:

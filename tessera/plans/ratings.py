@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import profile, recommend, split
-from tessera.sources.tables import read_table, row_identity_cols
+from tessera.sources import versions
+from tessera.sources.tables import read_table, row_identity_cols, table_path
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -25,6 +26,34 @@ def ratings_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe(_ratings(spark, data_dir), RATING_COLUMNS)
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """Each user's latest rating of each movie; the highest of those given at the same time."""
+    last = F.max(F.struct("rated_at", "rating"))
+    return ratings.groupBy("user_id", "movie_id").agg(last.alias("_l")).select(
+        "user_id", "movie_id", "_l.rating", "_l.rated_at")
+
+
+def rating_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings without re-rating noise: the latest per user and movie."""
+    return latest_ratings(_ratings(spark, data_dir))
+
+
+SAMPLE_USERS = 100
+SAMPLE_SEED = 43
+
+
+def rating_histories_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete rating histories of one hundred users drawn at random, for small trials."""
+    rows = _ratings(spark, data_dir)
+    drawn = split.draw_distinct(rows, "user_id", SAMPLE_USERS, SAMPLE_SEED)
+    return rows.join(drawn, "user_id", "left_semi")
+
+
+RATING_DEDUP_LATEST_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM movie_ratings
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, rating DESC) = 1
+"""
+
 RATING_VALUE_COUNTS_SQL = """
 SELECT rating, count(*) AS n_ratings, count(*) / (SELECT count(*) FROM movie_ratings) AS share
 FROM movie_ratings GROUP BY rating
@@ -53,17 +82,21 @@ def split_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return split.keyed_split(rows, row_identity_cols(), 0.2, SPLIT_SEED)
 
 
-def fit_rating_model(spark: SparkSession, data_dir: str):
-    """ALS with rank 10, 10 iterations and regularisation 0.1 on the training ratings."""
-    train, test = split_ratings(spark, data_dir)
-    model = recommend.als_fit(train, rank=10, max_iter=10, reg=0.1, seed=ALS_SEED)
-    return model, train, test
+def rating_model(spark: SparkSession, data_dir: str) -> recommend.FactorModel:
+    """ALS with rank 10, 10 iterations and regularisation 0.1 on the training ratings; the saved
+    factors if these ratings have been factorised before."""
+    return versions.fitted(
+        spark, "rating_factors", [table_path(data_dir, "movie_ratings")],
+        {"rank": 10, "max_iter": 10, "reg": 0.1, "seed": ALS_SEED, "split": SPLIT_SEED},
+        lambda: recommend.fit_factors(split_ratings(spark, data_dir)[0], "user_id", "movie_id", "rating",
+                                      rank=10, max_iter=10, reg=0.1, seed=ALS_SEED),
+        lambda model, path: model.save(path), lambda path: recommend.FactorModel.load(spark, path))
 
 
 def als_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test sizes, RMSE on scored test rows and the RMSE of the training mean."""
-    model, train, test = fit_rating_model(spark, data_dir)
-    scored = recommend.score(model, test.select("user_id", "movie_id", "rating"))
+    train, test = split_ratings(spark, data_dir)
+    scored = rating_model(spark, data_dir).score(test.select("user_id", "movie_id", "rating"))
     train_mean = train.agg(F.avg("rating")).scalar()
     m = scored.agg(
         F.count(F.lit(1)).alias("n_scored"),
@@ -77,35 +110,31 @@ def als_rating_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_movies_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best-scoring movies per user with factors."""
-    model, _, _ = fit_rating_model(spark, data_dir)
-    return recommend.recommend_for_users(model, 10)
+    return rating_model(spark, data_dir).recommend_items(10)
 
 
 def recommend_users_for_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten highest-scoring users per movie with factors."""
-    model, _, _ = fit_rating_model(spark, data_dir)
-    return recommend.recommend_for_items(model, 10)
+    return rating_model(spark, data_dir).recommend_users(10)
 
 
 def recommend_for_chosen_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten movies for users 1, 2 and 3 (those with factors)."""
-    model, _, _ = fit_rating_model(spark, data_dir)
     users = spark.createDataFrame([(u,) for u in CHOSEN_USERS], "user_id bigint")
-    return recommend.recommend_for_users(model, 10, users)
+    return rating_model(spark, data_dir).recommend_items(10, users)
 
 
 def recommend_for_chosen_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten users for movies 1, 2 and 3 (those with factors)."""
-    model, _, _ = fit_rating_model(spark, data_dir)
     movies = spark.createDataFrame([(m,) for m in CHOSEN_MOVIES], "movie_id bigint")
-    return recommend.recommend_for_items(model, 10, movies)
+    return rating_model(spark, data_dir).recommend_users(10, movies)
 
 
 def prediction_spread_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per true rating of scored test rows: count, min, max and approximate quartiles of the
     model's predictions (in place of a violin plot)."""
-    model, _, test = fit_rating_model(spark, data_dir)
-    scored = recommend.score(model, test.select("user_id", "movie_id", "rating"))
+    _, test = split_ratings(spark, data_dir)
+    scored = rating_model(spark, data_dir).score(test.select("user_id", "movie_id", "rating"))
     q = F.percentile_approx("prediction", [0.25, 0.5, 0.75], 10_000)
     return scored.groupBy("rating").agg(
         F.count(F.lit(1)).alias("n"), F.min("prediction").cast("double").alias("min_prediction"),

@@ -27,6 +27,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("category_id", _L), ("category_code", _S), ("brand", _S), ("price", _D),
         ("user_id", _L), ("user_session", _S),
     ),
+    "basket_events": _schema(
+        ("event_time", T.TimestampType()), ("event_type", _S), ("product_id", _L), ("price", _D),
+        ("user_id", _L), ("visit_id", _L),
+    ),
     "job_postings": _schema(
         ("job_id", _L), ("title", _S), ("location", _S), ("department", _S),
         ("salary_range", _S), ("company_profile", _S), ("description", _S),

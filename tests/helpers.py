@@ -9,6 +9,7 @@ import duckdb
 TABLES = [
     "shop_events", "job_postings", "ad_texts", "movie_ratings", "car_listings",
     "shopper_accounts", "survey_responses", "passengers", "ship_specs", "net_sessions", "embeddings",
+    "basket_events",
 ]
 
 

@@ -90,9 +90,9 @@ def test_als_laws(spark, sf001):
     assert rep["n_train"] + rep["n_test"] == n
     assert abs(rep["n_test"] - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
     assert math.isfinite(rep["rmse"]) and rep["rmse"] < rep["mean_rmse"]
-    model, _, _ = ratings.fit_rating_model(spark, sf001)
-    uf = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
-    itf = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
+    model = ratings.rating_model(spark, sf001)
+    uf = {r["user_id"]: np.array(r["features"]) for r in model.user_factors().collect()}
+    itf = {r["movie_id"]: np.array(r["features"]) for r in model.item_factors().collect()}
     recs = ratings.recommend_movies_for_users(spark, sf001).where("user_id <= 5").collect()
     for u in {r["user_id"] for r in recs}:
         mine = sorted((r for r in recs if r["user_id"] == u), key=lambda r: r["rank"])
