@@ -6,22 +6,13 @@ for small groups, HLL registers for large ones, relative standard error about 0.
 use Spark's Greenwald-Khanna summary (``percentile_approx``). No group is ever materialised in
 one task.
 
-``heavy_hitters`` estimates the most frequent values with mergeable Misra-Gries summaries
-(Misra and Gries 1982; Agarwal et al. 2012): each task keeps at most ``counters`` counters,
-the per-task summaries are summed by value in an ordinary aggregate, and every estimate falls
-short of the true count by at most N / (counters + 1).
+``heavy_hitters`` finds the most frequent values with Spark's own frequent-items sketch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tessera.operators.ranking import top_k
 
 
 def approx_distinct(col: str, lg_k: int = 14) -> Column:
@@ -55,40 +46,16 @@ def approx_quartiles_by(
     )
 
 
-def _misra_gries(counts: dict, counters: int) -> dict:
-    """Reduce a counter table to at most ``counters`` entries (Misra-Gries decrement)."""
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return {k: v - cut for k, v in counts.items() if v > cut}
+def heavy_hitters(df: DataFrame, col: str, k: int, *, tracked: int = 10_000, out: str = "est_events") -> DataFrame:
+    """The ``k`` values with the most rows by a frequent-items sketch; NULL values are left out.
 
+    A count is off by at most 3.5 / ``tracked`` of the non-NULL rows; counts are exact while no
+    more than ``tracked`` values occur.
+    """
+    top = df.where(F.col(col).isNotNull()).agg(F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(tracked)})").alias("_t"))
+    return top.select(F.inline("_t")).select(F.col("item").alias(col), F.col("count").alias(out))
 
-def heavy_hitters(
-    df: DataFrame, col: str, k: int, *, counters: int = 2000, out: str = "est_events"
-) -> DataFrame:
-    """The ``k`` values with the largest Misra-Gries estimates of their row counts.
 
-    NULL values are left out. Each estimate is at most the true count and at least the true
-    count minus N / (counters + 1), where N is the number of non-NULL rows.
-    """
-    schema = T.StructType([
-        T.StructField(col, df.schema[col].dataType, True),
-        T.StructField("_est", T.LongType(), False),
-    ])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        for pdf in batches:
-            vc = pdf[col].dropna().value_counts(sort=False)
-            for key, n in vc.items():
-                summary[key] = summary.get(key, 0) + int(n)
-            summary = _misra_gries(summary, 2 * counters)
-        summary = _misra_gries(summary, counters)
-        yield pd.DataFrame({
-            col: pd.Series(list(summary.keys()), dtype=object),
-            "_est": pd.Series(list(summary.values()), dtype="int64"),
-        })
-
-    partial = df.select(col).mapInPandas(summarise, schema)
-    merged = partial.groupBy(col).agg(F.sum("_est").cast("bigint").alias(out))
-    return top_k(merged, k, [F.desc(out), F.asc(col)]).select(col, out)
+def distinct_sketches(df: DataFrame, keys: list[str], col: str, *, lg_k: int = 14, out: str = "user_sketch") -> DataFrame:
+    """Rows and a mergeable sketch of the distinct ``col`` values per group."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_events"), F.hll_sketch_agg(col, lg_k).alias(out))

@@ -97,21 +97,30 @@ def fixed_indicators(col: str, values: Sequence[str], names: Sequence[str], *, n
     return [F.when(c == F.lit(v), 1).otherwise(0).alias(n) for v, n in zip(values, names)]
 
 
+def deviations(df: DataFrame, cols: Sequence[str]) -> list[float | None]:
+    """The sample standard deviation of each column, in one pass."""
+    row = df.agg(*[F.stddev_samp(F.col(f"`{c}`").cast("double")).alias(f"_s{i}") for i, c in enumerate(cols)]).first()
+    return list(row)
+
+
+def scaled_columns(cols: Sequence[str], by: Sequence[float | None]) -> list[Column]:
+    """Each column divided by its deviation, without centring. A column whose deviation is 0 or
+    undefined becomes 0; NULL stays NULL."""
+    out = []
+    for c, s in zip(cols, by):
+        x = F.col(f"`{c}`").cast("double")
+        val = x / F.lit(float(s)) if s is not None and s > 0 else F.lit(0.0)
+        out.append(F.when(x.isNotNull(), val).alias(c))
+    return out
+
+
 def std_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Divide each column by its sample standard deviation, without centring.
 
     The deviations are fitted in one aggregate pass (one number per column reaches the
-    driver, as with Spark ML's ``StandardScaler``) and applied as literals. A column whose
-    deviation is 0 or undefined becomes 0; NULL stays NULL.
+    driver, as with Spark ML's ``StandardScaler``) and applied as literals.
     """
-    row = df.agg(*[F.stddev_samp(F.col(f"`{c}`").cast("double")).alias(f"_s{i}") for i, c in enumerate(cols)]).first()
-    scaled = []
-    for i, c in enumerate(cols):
-        s = row[f"_s{i}"]
-        x = F.col(f"`{c}`").cast("double")
-        val = x / F.lit(float(s)) if s is not None and s > 0 else F.lit(0.0)
-        scaled.append(F.when(x.isNull(), F.lit(None).cast("double")).otherwise(val).alias(c))
-    return df.select(*[F.col(f"`{k}`") for k in keep], *scaled)
+    return df.select(*[F.col(f"`{k}`") for k in keep], *scaled_columns(cols, deviations(df, cols)))
 
 
 def dummy_columns(df: DataFrame, col: str, prefix: str | None = None, max_levels: int = MAX_LEVELS) -> DataFrame:

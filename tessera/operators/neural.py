@@ -38,11 +38,12 @@ def _unpack(theta: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray,
 
 
 def _init(layers: Sequence[int], seed: int) -> np.ndarray:
-    """Glorot-uniform weights, zero biases."""
+    """Glorot-uniform hidden weights; the output layer and all biases start at zero, so that
+    training starts from the mean of the labels."""
     rng = np.random.default_rng(seed)
     parts = []
-    for a, b in _shapes(layers):
-        lim = np.sqrt(6.0 / (a + b))
+    for i, (a, b) in enumerate(_shapes(layers)):
+        lim = np.sqrt(6.0 / (a + b)) if i < len(layers) - 2 else 0.0
         parts += [rng.uniform(-lim, lim, size=a * b), np.zeros(b)]
     return np.concatenate(parts)
 
@@ -95,7 +96,7 @@ class NeuralRegressor:
     y_std: float
 
     def predict(self) -> Column:
-        """The prediction in label units as a column expression (one projection per layer)."""
+        """The prediction in label units as a column expression."""
         h = [
             (F.col(f"`{c}`").cast("double") - F.lit(m)) / F.lit(s)
             for c, m, s in zip(self.features, self.x_mean, self.x_std)
@@ -111,8 +112,16 @@ class NeuralRegressor:
             h = nxt
         return h[0] * F.lit(self.y_std) + F.lit(self.y_mean)
 
+    def record(self) -> dict:
+        """Everything needed to restore the model, as plain values."""
+        return {**vars(self), "theta": self.theta.tolist()}
+
+    @staticmethod
+    def restore(record: dict) -> NeuralRegressor:
+        return NeuralRegressor(**{**record, "theta": np.array(record["theta"])})
+
 
-ADAM = dict(lr=1e-3, b1=0.9, b2=0.999, eps=1e-7)
+ADAM = dict(lr=1e-2, b1=0.9, b2=0.999, eps=1e-7)
 
 
 def _local_epoch(theta, m, v, t, layers, batch, seed, epoch, n_features):
@@ -153,24 +162,21 @@ _EPOCH_SCHEMA = T.StructType([
 
 def fit_regressor(
     train: DataFrame, key: str, features: Sequence[str], label: str, *, hidden: Sequence[int] = (5, 5),
-    epochs: int = 20, batch: int = 10, seed: int = 0, rows_per_partition: int = 20_000,
-    max_partitions: int = 4096,
+    epochs: int = 20, batch: int = 10, seed: int = 0, partitions: int = 8,
 ) -> NeuralRegressor:
     """Train a ReLU network (linear output) on standardised inputs and target with squared
     loss, mini-batches of ``batch`` and Adam, for ``epochs`` passes.
 
-    The data is spread over ceil(rows / ``rows_per_partition``) partitions: each must take
-    enough optimiser steps per epoch for averaging to converge, while large inputs still
-    train in parallel."""
+    The rows are dealt to ``partitions`` tasks, whatever their number. More tasks train a large
+    table faster; each takes fewer steps between averages. The model depends on this number, so
+    it is a parameter and not taken from the cluster."""
     features = list(features)
     layers = [len(features), *hidden, 1]
     stats = train.agg(
         *[F.avg(F.col(f"`{c}`").cast("double")).alias(f"m{i}") for i, c in enumerate(features)],
         *[F.stddev_samp(F.col(f"`{c}`").cast("double")).alias(f"s{i}") for i, c in enumerate(features)],
         F.avg(F.col(label).cast("double")).alias("my"), F.stddev_samp(F.col(label).cast("double")).alias("sy"),
-        F.count(F.lit(1)).alias("n"),
     ).first()
-    partitions = int(min(max_partitions, max(1, -(-int(stats["n"]) // rows_per_partition))))
     x_mean = [float(stats[f"m{i}"] or 0.0) for i in range(len(features))]
     x_std = [float(stats[f"s{i}"]) if stats[f"s{i}"] else 1.0 for i in range(len(features))]
     y_mean, y_std = float(stats["my"] or 0.0), float(stats["sy"]) if stats["sy"] else 1.0

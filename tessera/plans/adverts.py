@@ -12,7 +12,8 @@ from pyspark.ml.feature import VectorAssembler
 from tessera.functions import text
 from tessera.operators import classification, split
 from tessera.operators import text as terms
-from tessera.sources.tables import read_table
+from tessera.sources import versions
+from tessera.sources.tables import read_table, table_path
 
 
 def _ads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,43 +61,38 @@ def ad_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(ads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    toks = tokenised(ads)
-    counts = terms.term_counts(toks, "ad_id")
-    vocab = terms.vocabulary(counts, size=VOCAB_SIZE)
-    return toks, vocab
+    """Stored term counts per advert, and the vocabulary."""
+    counts = terms.stored_counts(tokenised(ads), "ad_id", "ad_term_counts")
+    return counts, terms.vocabulary(counts, size=VOCAB_SIZE)
 
 
 def ad_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero entries of each advert's vector: TF-IDF by vocabulary rank, then the text
     length at index V (the vocabulary size)."""
     ads = _ads(spark, data_dir)
-    toks, vocab = _vectors(ads)
+    counts, vocab = _vectors(ads)
     n_docs = ads.agg(F.count(F.lit(1))).scalar()
     v_size = vocab.agg(F.count(F.lit(1))).scalar()
-    weights = terms.tf_idf(terms.term_counts(toks, "ad_id"), vocab, n_docs).select(
+    weights = terms.tf_idf(counts, vocab, n_docs).select(
         "ad_id", F.col("vocab_index").alias("idx"), F.col("tf_idf").alias("value")
     )
-    lengths = toks.select("ad_id", v_size.cast("int").alias("idx"), F.col("length").cast("double").alias("value"))
+    lengths = tokenised(ads).select("ad_id", v_size.cast("int").alias("idx"), F.col("length").cast("double").alias("value"))
     return weights.unionByName(lengths).where(F.col("value") != 0)
 
 
 def ad_feature_zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vector size V + 1 and the number of zero entries per advert."""
     ads = _ads(spark, data_dir)
-    toks, vocab = _vectors(ads)
+    counts, vocab = _vectors(ads)
     n_docs = ads.agg(F.count(F.lit(1))).scalar()
-    v_size = vocab.agg(F.count(F.lit(1))).scalar()
-    # Terms whose weight is non-zero: those missing from at least one advert.
-    weighted = vocab.where(F.col("doc_count") < n_docs).select(F.col("term").alias("_t"))
-    per_ad = (
-        toks.select("ad_id", "length", F.explode_outer(F.array_distinct("tokens")).alias("term"))
-        .join(weighted, F.col("term") == F.col("_t"), "left")
-        .groupBy("ad_id")
-        .agg(F.count("_t").alias("_nz"), F.max("length").alias("_len"))
-    )
-    size = (v_size + 1).cast("int")
-    nonzero = F.col("_nz") + F.when(F.col("_len") > 0, 1).otherwise(0)
-    return per_ad.select("ad_id", size.alias("vector_size"), (size - nonzero).cast("int").alias("n_zero"))
+    size = (vocab.agg(F.count(F.lit(1))).scalar() + 1).cast("int")
+    # A term found in every advert has weight zero.
+    weighted = vocab.where(F.col("doc_count") < n_docs).select("term")
+    per_ad = counts.join(weighted, "term").groupBy("ad_id").agg(F.count(F.lit(1)).alias("_nz"))
+    lengths = tokenised(ads).groupBy("ad_id").agg(F.max("length").alias("_len"))
+    nonzero = F.coalesce("_nz", F.lit(0)) + F.when(F.col("_len") > 0, 1).otherwise(0)
+    return lengths.join(per_ad, "ad_id", "left").select(
+        "ad_id", size.alias("vector_size"), (size - nonzero).cast("int").alias("n_zero"))
 
 
 def fit_ad_model(spark: SparkSession, data_dir: str):
@@ -113,7 +109,9 @@ def fit_ad_model(spark: SparkSession, data_dir: str):
     assembler = VectorAssembler(inputCols=["tfidf", "length"], outputCol="features")
     lr = classification.logistic_fit(assembler.transform(features.transform(train)))
     train.unpersist()
-    return PipelineModel(stages=[*features.stages, assembler, lr]), train, test
+    model = PipelineModel(stages=[*features.stages, assembler, lr])
+    versions.keep_model(spark, "ad_model", [table_path(data_dir, "ad_texts")], {"split": SPLIT_SEED}, model)
+    return model, train, test
 
 
 def ad_text_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import encode, neural, profile, split
 from tessera.operators.ranking import top_k
-from tessera.sources.tables import read_table
+from tessera.sources import versions
+from tessera.sources.tables import read_table, table_path
 
 FUELS = ["cng", "diesel", "petrol"]
 FUEL_COLUMNS = ["fuel_cng", "fuel_diesel", "fuel_petrol"]
@@ -68,23 +69,26 @@ NETWORK_INPUTS = [
 NETWORK_SEED = 2
 
 
-def fit_price_network(spark: SparkSession, data_dir: str):
-    """The 17-5-5-1 price network trained on listings with known mileage outside the exact
-    one-fifth test part; returns (model, flagged rows)."""
+def network_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with known mileage, their network inputs, and the exact one-fifth test flag."""
     cars = _cars(spark, data_dir).where(F.col("km").isNotNull())
     rows = cars.select("listing_id", "price", *[c for c in NETWORK_INPUTS if c not in FUEL_COLUMNS],
                        *fuel_indicators())
-    flagged = split.exact_split_flags(rows, "listing_id", 0.2, SPLIT_SEED).persist()
-    model = neural.fit_regressor(
-        flagged.where(~F.col("in_test")), "listing_id", NETWORK_INPUTS, "price",
-        hidden=(5, 5), epochs=20, batch=10, seed=NETWORK_SEED,
-    )
-    return model, flagged
+    return split.exact_split_flags(rows, "listing_id", 0.2, SPLIT_SEED)
+
+
+def price_network(spark: SparkSession, data_dir: str) -> neural.NeuralRegressor:
+    """The 17-5-5-1 price network of these listings, trained if there is none yet."""
+    params = {"hidden": [5, 5], "epochs": 20, "batch": 10, "seed": NETWORK_SEED, "partitions": 8}
+    return neural.NeuralRegressor.restore(versions.fitted_record(
+        spark, "price_network", [table_path(data_dir, "car_listings")], params,
+        lambda: neural.fit_regressor(network_rows(spark, data_dir).where(~F.col("in_test")), "listing_id",
+                                     NETWORK_INPUTS, "price", **params).record()))
 
 
 def car_price_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test sizes, test RMSE of the network and of the training mean price."""
-    model, flagged = fit_price_network(spark, data_dir)
+    model, flagged = price_network(spark, data_dir), network_rows(spark, data_dir)
     train_mean = flagged.where(~F.col("in_test")).agg(F.avg(F.col("price").cast("double"))).scalar()
     test = flagged.where(F.col("in_test"))
     err = F.col("price").cast("double") - model.predict()

@@ -6,13 +6,14 @@ Event types and brands are compared exactly as stored: the log carries stray spe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_date
 from tessera.operators import approx, behavior, sessions
 from tessera.operators.ranking import leading_values, top_k
-from tessera.sources.tables import read_table
+from tessera.sources import versions
+from tessera.sources.tables import read_table, table_path
 
 EVENT_COLUMNS = [
     "event_time", "event_type", "product_id", "category_id", "category_code", "brand",
@@ -171,8 +172,22 @@ def approx_price_quartiles_by_category(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty leading named brands by Misra-Gries estimate (error under 0.05% of rows)."""
-    return approx.heavy_hitters(_events(spark, data_dir), "brand", 20, counters=2000)
+    """Twenty leading named brands by a frequent-items sketch (error under 0.05% of rows)."""
+    return approx.heavy_hitters(_events(spark, data_dir), "brand", 20)
+
+
+def daily_brand_user_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored distinct-user sketch per UTC day and brand, with the day's users and those of the
+    month so far, which come from the stored sketches alone."""
+    root = versions.table_root(spark, "daily_brand_user_sketches", table_path(data_dir, "shop_events"))
+    ev = _events(spark, data_dir).where(F.col("brand").isNotNull()).withColumn("event_date", utc_date("event_time"))
+    stored = approx.distinct_sketches(ev, ["event_date", "brand"], "user_id")
+    version = versions.write_version(spark, root, lambda path: stored.write.parquet(f"{path}/sketches"))
+    so_far = Window.partitionBy("brand", F.trunc("event_date", "month")).orderBy("event_date")
+    return spark.read.parquet(f"{version}/sketches").select(
+        "event_date", "brand", "n_events", "user_sketch",
+        F.hll_sketch_estimate("user_sketch").cast("double").alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_union_agg("user_sketch").over(so_far)).cast("double").alias("approx_users_month"))
 
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import classification, encode, profile, split, wrangle
 from tessera.operators.vectors import assemble_exprs
-from tessera.sources.tables import read_table
+from tessera.sources import versions
+from tessera.sources.tables import read_table, table_path
 
 MODEL_COLUMNS = ["passenger_id", "survived", "pclass", "sex", "age", "sib_sp", "parch", "fare", "embarked"]
 
@@ -65,6 +66,8 @@ def fit_survival_model(spark: SparkSession, data_dir: str):
     levels = encode.collect_levels(encode.category_codebook(train, CATEGORICAL))
     design, features = _design(train, levels)
     model = classification.logistic_fit(design)
+    versions.keep_model(spark, "survival_model", [table_path(data_dir, "passengers")],
+                        {"split": SPLIT_SEED, "levels": levels}, model)
     test_design, _ = _design(test, levels)
     scored = model.transform(test_design).select(
         "passenger_id", F.col("label").cast("int").alias("actual"),
@@ -73,6 +76,40 @@ def fit_survival_model(spark: SparkSession, data_dir: str):
     return model, features, scored
 
 
+def fit_survival_scores(rows: DataFrame) -> dict:
+    """Levels, fill values and coefficients of the maximum-likelihood logistic model of survival,
+    as plain values, from passengers with no model column missing."""
+    levels = encode.collect_levels(encode.category_codebook(rows, CATEGORICAL))
+    slots = [(c, lv) for c in CATEGORICAL for lv in levels.get(c, [])[:-1]]
+    inputs = [F.when(F.col(c) == lv, 1.0).otherwise(0.0) for c, lv in slots] + [F.col(c).cast("double") for c in NUMERIC]
+    design = assemble_exprs(rows.withColumn("label", F.col("survived").cast("double")), inputs, keep=["label"])
+    model = classification.glm_logit_fit(design)
+    return {"slots": slots, "numbers": NUMERIC, "weights": [float(w) for w in model.coefficients],
+            "intercept": float(model.intercept),
+            "fill": {"age": rows.agg(F.avg("age")).first()[0], "embarked": levels["embarked"][0]}}
+
+
+def score_survival(passengers: DataFrame, model: dict) -> DataFrame:
+    """Probability and prediction per passenger from a saved model, gaps filled by its values."""
+    filled = wrangle.fill_by_column(passengers, model["fill"])
+    inputs = [F.when(F.col(c) == lv, 1.0).otherwise(0.0) for c, lv in model["slots"]]
+    inputs += [F.col(c).cast("double") for c in model["numbers"]]
+    z = F.lit(model["intercept"])
+    for x, w in zip(inputs, model["weights"]):
+        z = z + x * F.lit(w)
+    return filled.select("passenger_id", (1 / (1 + F.exp(-z))).alias("probability")).withColumn(
+        "predicted", classification.threshold_label("probability"))
+
+
+def passenger_survival_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival probability of every passenger, incomplete ones included, from the saved model."""
+    passengers = _passengers(spark, data_dir)
+    model = versions.fitted_record(
+        spark, "survival_scores", [table_path(data_dir, "passengers")], {},
+        lambda: fit_survival_scores(wrangle.complete_rows(passengers, MODEL_COLUMNS)))
+    return score_survival(passengers, model)
+
+
 def passenger_survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test outcome counts of the survival classifier, all four cells."""
     _, _, scored = fit_survival_model(spark, data_dir)

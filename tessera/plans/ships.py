@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators import clustering, encode, regression, split
-from tessera.sources.tables import read_table
+from tessera.operators import clustering, regression, split, wrangle
+from tessera.sources import versions
+from tessera.sources.tables import read_table, table_path
 
 CREW_INPUTS = ["age", "tonnage", "passengers", "length", "cabins"]
 CLUSTER_FEATURES = ["age", "tonnage", "passengers", "length", "cabins", "passenger_density", "crew"]
@@ -35,6 +36,7 @@ def crew_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ships = _ships(spark, data_dir)
     train, test = split.keyed_split(ships, ["ship_id"], 0.2, SPLIT_SEED)
     fit = regression.ols_fit(train, CREW_INPUTS, "crew")
+    versions.keep_model(spark, "crew_model", [table_path(data_dir, "ship_specs")], {"split": SPLIT_SEED}, fit.model)
     scored = test.select(F.col("crew").alias("_y"), fit.predict(test).alias("_p"))
     m = regression.regression_metrics(scored, "_y", "_p").first()
     out = [r + (fit.n, int(m["n"]), m["rmse"], m["r2"]) for r in regression.coefficient_rows(fit)]
@@ -44,20 +46,38 @@ def crew_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_SEED = 29
 
 
-def _ship_clusters(spark: SparkSession, data_dir: str):
-    scaled = encode.std_scale(_ships(spark, data_dir), CLUSTER_FEATURES, keep=["ship_id"])
-    return scaled, clustering.stable_kmeans(scaled, "ship_id", CLUSTER_FEATURES, 3, seed=CLUSTER_SEED)
+def _ship_clusters(spark: SparkSession, data_dir: str) -> clustering.ScaledClusters:
+    """The saved clusters of these ships, fitted if there are none yet."""
+    return clustering.ScaledClusters.restore(versions.fitted_record(
+        spark, "ship_clusters", [table_path(data_dir, "ship_specs")], {"k": 3, "seed": CLUSTER_SEED},
+        lambda: clustering.fit_scaled(_ships(spark, data_dir), "ship_id", CLUSTER_FEATURES, 3, seed=CLUSTER_SEED).record()))
 
 
 def ship_cluster_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster 0-2 per ship from k-means on the scaled numeric specifications."""
-    scaled, result = _ship_clusters(spark, data_dir)
-    return result.assign(scaled, "cluster")
+    return _ship_clusters(spark, data_dir).label(_ships(spark, data_dir)).select("ship_id", "cluster")
 
 
 def ship_cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ships per cluster, centres in scaled units and within-cluster cost."""
-    from tessera.plans.segments import centre_table
+    return clustering.centre_table(spark, _ship_clusters(spark, data_dir).partition, "cluster")
 
-    _, result = _ship_clusters(spark, data_dir)
-    return centre_table(spark, result, "cluster")
+
+NUMBER = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
+
+
+def training_vectors(ships: DataFrame) -> DataFrame:
+    """Labelled vectors from a ship table whose fields are all text, by column position: the
+    fourth to the third-last column are features, the last one is the label.
+
+    A field that is missing or not a number stops the job, whatever ``spark.sql.ansi.enabled`` says.
+    """
+    def number(c: str) -> Column:
+        text = F.col(f"`{c}`")
+        wrong = F.raise_error(F.concat(F.lit(f"{c} is not a number: "), F.coalesce(text, F.lit("NULL"))))
+        return F.when(text.rlike(NUMBER), text.cast("double")).otherwise(wrong.cast("double"))
+
+    columns = wrangle.select_by_position(ships, 3, -2).columns
+    return ships.select(
+        F.col(ships.columns[0]).cast("bigint").alias("ship_id"),
+        F.array(*[number(c) for c in columns]).alias("features"), number(ships.columns[-1]).alias("label"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import regression, split
-from tessera.sources.tables import read_table
+from tessera.sources import versions
+from tessera.sources.tables import read_table, table_path
 
 MEASURES = ["avg_session_length", "time_on_app", "time_on_website", "length_of_membership"]
 LABEL = "yearly_amount_spent"
@@ -57,6 +58,7 @@ def spend_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _complete(_accounts(spark, data_dir))
     train, test = split.keyed_split(rows, ["email"], 0.3, SPLIT_SEED)
     fit = regression.ols_fit(train, MEASURES, LABEL)
+    versions.keep_model(spark, "spend_model", [table_path(data_dir, "shopper_accounts")], {"split": SPLIT_SEED}, fit.model)
     scored = test.select(F.col(LABEL).alias("_y"), fit.predict(test).alias("_p"))
     m = regression.regression_metrics(scored, "_y", "_p").first()
     out = [

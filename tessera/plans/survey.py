@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import classification, encode, split, wrangle
 from tessera.operators.vectors import assemble_exprs
-from tessera.sources.tables import read_table
+from tessera.sources import versions
+from tessera.sources.tables import read_table, table_path
 
 ANSWERS = ["age", "education", "wants_more"]
 # Stray spellings of the yes/no answer and their canonical values.
@@ -67,6 +68,8 @@ def fit_survey_logit(spark: SparkSession, data_dir: str):
     levels = encode.collect_levels(encode.category_codebook(train, ANSWERS))
     design, terms = _design(train, levels)
     model = classification.glm_logit_fit(design)
+    versions.keep_model(spark, "survey_model", [table_path(data_dir, "survey_responses")],
+                        {"split": SPLIT_SEED, "levels": levels}, model)
     test_design, _ = _design(test, levels)
     scored = model.transform(test_design).select(
         "respondent_id", F.col("label").cast("int").alias("actual"),

@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import TypeVar
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from tessera import __version__
@@ -50,6 +51,11 @@ def result_root(spark: SparkSession, name: str, inputs: Sequence[str], params: d
     return f"{lasting_dir(spark)}/tessera/{name}/{digest.hexdigest()[:24]}"
 
 
+def table_root(spark: SparkSession, job: str, source: str) -> str:
+    """The folder that holds the versions of the table that ``job`` makes from ``source``."""
+    return f"{lasting_dir(spark)}/tessera/{job}/{hashlib.sha256(source.encode()).hexdigest()[:24]}"
+
+
 def new_version(root: str) -> str:
     """A fresh folder below ``root``; names sort by time."""
     return f"{root}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -93,6 +99,19 @@ def fitted(
     return load(version)
 
 
+def keep_model(spark: SparkSession, name: str, inputs: Sequence[str], params: dict, model) -> None:
+    """Save a freshly fitted Spark ML model as the current one for these inputs and parameters."""
+    write_version(spark, result_root(spark, name, inputs, params), lambda path: model.save(f"{path}/model"))
+
+
+def fitted_pipeline(
+    spark: SparkSession, name: str, inputs: Sequence[str], params: dict, fit: Callable[[], PipelineModel]
+) -> PipelineModel:
+    """``fitted`` for a Spark ML pipeline."""
+    return fitted(spark, name, inputs, params, fit, lambda m, path: m.save(f"{path}/model"),
+                  lambda path: PipelineModel.load(f"{path}/model"))
+
+
 def save_record(spark: SparkSession, record: dict, path: str) -> None:
     """Write a small, model-sized dictionary as one line of JSON."""
     spark.createDataFrame([(json.dumps(record),)], "value string").coalesce(1).write.text(path)
@@ -100,3 +119,9 @@ def save_record(spark: SparkSession, record: dict, path: str) -> None:
 
 def load_record(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first()[0])
+
+
+def fitted_record(spark: SparkSession, name: str, inputs: Sequence[str], params: dict, fit: Callable[[], dict]) -> dict:
+    """``fitted`` for a model that is a small dictionary."""
+    return fitted(spark, name, inputs, params, fit, lambda r, path: save_record(spark, r, f"{path}/record"),
+                  lambda path: load_record(spark, f"{path}/record"))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import clustering, encode, neural, regression, split
-from tessera.plans import cars, intrusions, postings, ratings, shoppers, survey
+from tessera.plans import cars, intrusions, passengers, postings, ratings, segments, shoppers, survey
 
 
 def test_ols_matches_numpy(spark, sf001):
@@ -69,6 +69,22 @@ def test_kmeans_partition_is_stable(spark, sf001):
     assert sorted(res.sizes) == sorted(np.bincount(lab, minlength=3).tolist())
 
 
+def test_segment_jobs_share_one_fit(spark, odd):
+    sizes = {r["segment"]: r["count"] for r in segments.user_segmentation(spark, odd).groupBy("segment").count().collect()}
+    assert sizes == {r["segment"]: r["n_users"] for r in segments.segment_profiles(spark, odd).collect()}
+    assert sizes == {r["segment"]: r["n_rows"] for r in segments.segment_centres(spark, odd).collect() if r["n_rows"]}
+
+
+def test_survival_scores_fill_gaps(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/passengers.parquet")
+    scores = passengers.passenger_survival_scores(spark, sf001)
+    assert scores.where("probability > 0 AND probability < 1").count() == rows.count()
+    full = rows.dropna(subset=passengers.MODEL_COLUMNS)
+    # with an intercept, fitted probabilities sum to the number of survivors
+    total = scores.join(full, "passenger_id").agg(F.sum("probability"), F.sum("survived")).first()
+    assert abs(total[0] - total[1]) < 1e-4
+
+
 def test_keyed_split_ignores_partitioning(spark, sf001):
     df = spark.read.parquet(f"{sf001}/car_listings.parquet")
     a = split.keyed_split(df, ["listing_id"], 0.2, 3)[1].select("listing_id")
@@ -129,4 +145,8 @@ def test_fraud_report_laws(spark, sf001):
     assert rep["tp"] + rep["fp"] + rep["tn"] + rep["fn"] == rep["n_test"]
     assert abs(rep["n_test"] - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
     scores = postings.posting_fraud_scores(spark, sf001)
+    labels = spark.read.parquet(f"{sf001}/job_postings.parquet").select("job_id", "fraudulent")
+    _, test = split.keyed_split(scores.join(labels, "job_id"), ["job_id"], 0.2, postings.SPLIT_SEED)
+    assert test.where("predicted = 1 AND fraudulent = 1").count() == rep["tp"]
+    assert test.where("predicted = 1 AND fraudulent = 0").count() == rep["fp"]
     assert scores.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0

@@ -3,18 +3,19 @@
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.conf import new_run_dir
 from tessera.operators import approx, sessions
-from tessera.plans import clicks, ingest
-from tessera.sources import csv
+from tessera.plans import clicks, ingest, ships
+from tessera.sources import csv, versions
 from tessera.sources import ingest as ing
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
     # made-up rows with quotes, delimiters, line breaks and padding for the test
-    rows = [(1, ' lead, "q"\r\nx\t', None), (2, "é 中 ", "a\nb"), (3, "   ", "plain")]
+    rows = [(1, ' lead, "q"\r\nx\t', None), (2, "é 中 ", "a\nb"), (3, "   ", "plain"), (4, "", None)]
     df = spark.createDataFrame(rows, "id long, a string, b string")
     path = new_run_dir(spark, "test_csv") + "/t"
     csv.write_csv(df, path)
@@ -25,11 +26,7 @@ def test_csv_round_trip_keeps_awkward_text(spark):
 def test_posting_round_trip_is_exact(spark, odd):
     back = ingest.posting_csv_round_trip(spark, odd)
     orig = spark.read.parquet(f"{odd}/job_postings.parquet")
-    def norm(d):
-        return d.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c)
-                          for c, t in d.dtypes])
-
-    assert norm(back).exceptAll(norm(orig)).count() == 0 and norm(orig).exceptAll(norm(back)).count() == 0
+    assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
 
 
 def test_click_quarantine_names_first_rule(spark):
@@ -60,9 +57,51 @@ def test_heavy_hitters_error_bound(spark, odd):
     ev = spark.read.parquet(f"{odd}/shop_events.parquet").repartition(5)
     exact = Counter(r["brand"] for r in ev.select("brand").collect() if r["brand"] is not None)
     n = sum(exact.values())
-    got = approx.heavy_hitters(ev, "brand", 20, counters=50).collect()
+    got = approx.heavy_hitters(ev, "brand", 20).collect()
+    assert len(got) == 20
+    assert all(abs(r["est_events"] - exact[r["brand"]]) <= n * 3.5 / 10_000 for r in got)
+
+
+def test_month_to_date_users_come_from_stored_sketches(spark, sf001):
+    got = clicks.daily_brand_user_sketches(spark, sf001).drop("user_sketch").collect()
+    ev = spark.read.parquet(f"{sf001}/shop_events.parquet").where("brand IS NOT NULL").selectExpr(
+        "brand", "user_id", "date(event_time) AS d").distinct().collect()
+    first = {}
+    for r in ev:
+        key = (r["brand"], r["d"].month, r["user_id"])
+        first[key] = min(first.get(key, r["d"]), r["d"])
+    starts = Counter((b, m, d) for (b, m, _), d in first.items())
     for r in got:
-        assert exact[r["brand"]] - n / 51 <= r["est_events"] <= exact[r["brand"]]
+        b, day = r["brand"], r["event_date"]
+        exact = sum(starts[b, day.month, day.replace(day=i)] for i in range(1, day.day + 1))
+        assert abs(r["approx_users_month"] - exact) <= 0.05 * exact
+
+
+def test_rerun_replaces_the_table(spark, odd):
+    root = versions.table_root(spark, "click_log_ingest", f"{odd}/shop_events.parquet")
+    first = ingest.click_log_ingest(spark, odd).count()
+    before = versions.newest(spark, root)
+    assert ingest.click_log_ingest(spark, odd).count() == first
+    after = versions.newest(spark, root)
+    assert after > before and ing.read_click_table(spark, f"{after}/events").count() == first
+
+
+def test_unfinished_versions_are_not_read(spark, tmp_path):
+    done = versions.write_version(spark, str(tmp_path), lambda path: spark.range(3).write.parquet(f"{path}/t"))
+    spark.range(5).write.parquet(versions.new_version(str(tmp_path)) + "/t")
+    assert versions.newest(spark, str(tmp_path)) == done
+
+
+def test_text_that_is_no_number_stops_the_job(spark):
+    # made-up ship rows, the second with a corrupted field
+    names = "ship_id ship_name cruise_line age tonnage passengers length cabins passenger_density crew".split()
+    good = ("1", "A", "L", "6", "30.2", "6.9", "5.9", "3.5", "42.6", "3.5")
+    df = spark.createDataFrame([good], names)
+    assert ships.training_vectors(df).first().features == [6.0, 30.2, 6.9, 5.9, 3.5]
+    for wrong in ("n/a", "", None):
+        bad = spark.createDataFrame([good, good[:3] + (wrong,) + good[4:]], ", ".join(f"{n} string" for n in names))
+        with pytest.raises(Exception, match="not a number"):
+            ships.training_vectors(bad).collect()
 
 
 def test_approx_distinct_within_five_percent(spark, sf001):
