@@ -80,6 +80,12 @@ def newest(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def drop_own(spark: SparkSession, version: str) -> None:
+    """Delete a version; only for the process that wrote it."""
+    fs, p = _path(spark, version)
+    fs.delete(p, True)
+
+
 def write_version(spark: SparkSession, root: str, write: Callable[[str], None]) -> str:
     """Let ``write`` fill a new version, then make it the current one."""
     version = new_version(root)

@@ -14,7 +14,7 @@ from tessera.functions.time import utc_date
 from tessera.operators import behavior
 from tessera.sources.ingest import prepare_clicks
 from tessera.sources.tables import SCHEMAS
-from tessera.streaming.sinks import read_latest, upsert_batches
+from tessera.streaming.sinks import merge_batches, read_derived, read_latest, upsert_batches
 
 
 def click_stream(spark: SparkSession, source: str, *, files_per_batch: int | None = None) -> DataFrame:
@@ -125,22 +125,16 @@ def read_purchase_totals(spark: SparkSession, output: str) -> DataFrame:
 # --- live behaviour features -------------------------------------------------------------------
 
 def start_user_features(spark: SparkSession, source: str, output: str, checkpoint: str, *, once: bool = True) -> StreamingQuery:
-    """Keep per-(user, brand) partial counts as streaming state and, after every batch,
-    publish the current nine-feature table to ``<output>/current``. The leading brands are
-    recomputed from the partials each time, so they may change as data arrives."""
+    """Keep per-(user, brand) partial counts and publish the current nine-feature table after every
+    batch. The leading brands are recomputed from the partials each time, so they may change as
+    data arrives."""
     partials = behavior.user_brand_partials(click_stream(spark, source))
-    store = upsert_batches(f"{output}/partials")
-
-    def write_and_publish(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        current = read_latest(batch.sparkSession, f"{output}/partials", ["user_id", "brand"])
-        behavior.features_from_partials(current).write.mode("overwrite").parquet(f"{output}/current")
-
-    return _start(partials.writeStream.outputMode("update").foreachBatch(write_and_publish), checkpoint, once)
+    merge = merge_batches(output, ["user_id", "brand"], behavior.features_from_partials)
+    return _start(partials.writeStream.outputMode("update").foreachBatch(merge), checkpoint, once)
 
 
 def read_user_features(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/current")
+    return read_derived(spark, output)
 
 
 # Equivalent SQL (DuckDB dialect) for the final state of each stream, used by the tests.
