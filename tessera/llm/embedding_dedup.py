@@ -80,12 +80,13 @@ def near_vectors(
     centres = fit_cells(points, points.count(), cell_rows)
     placed = keep(_cells(points, centres, least), "vectors")
 
-    def compare(rows: pa.Table) -> pa.Table:
+    def compare(blocks: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        alone = blocks[0].as_py() == blocks[1].as_py()  # a block and itself; of two blocks, one may send no rows
         rows = rows.sort_by("key")
         units, weight = unit_rows(matrix(rows["vector"])), rows["n"].to_numpy()
         low = rows["is_low"].to_numpy()
-        left, right = (np.arange(len(low)),) * 2 if low.all() else (np.flatnonzero(low), np.flatnonzero(~low))
-        links, pairs = np.zeros(len(low), np.int64), []
+        left, right = (np.arange(len(low)),) * 2 if alone else (np.flatnonzero(low), np.flatnonzero(~low))
+        links, pairs = np.zeros(len(low), np.int64), [(left[:0], right[:0])]
         for at in range(0, len(left), STRIP):
             strip = left[at:at + STRIP]
             i, j = np.nonzero(units[strip] @ units[right].T >= least)
@@ -93,7 +94,7 @@ def near_vectors(
             pairs.append((i[i != j], j[i != j]))
         i, j = (np.concatenate(x) for x in zip(*pairs))
         np.add.at(links, i, weight[j])
-        if not low.all():
+        if not alone:
             np.add.at(links, j, weight[i])
         found = np.flatnonzero(links)
         keys = rows["key"].to_numpy()

@@ -51,6 +51,16 @@ def test_near_vectors_match_brute_force(spark):
     assert embedding_dedup.near_vectors(df.where("false"), "vec_id").count() == 0
 
 
+def test_near_vectors_of_tight_clusters(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 8))
+    vectors = np.repeat(centres, 100, axis=0) + rng.normal(size=(1200, 8)) * rng.choice([0.01, 0.3], (12, 1)).repeat(100, axis=0)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embedding_dedup.near_vectors(df, "vec_id", cell_rows=100).collect()}
+    assert [found[i] for i in range(1200)] == ((units @ units.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_nearest_vectors(spark):
     df, vectors = _vectors(spark)
     rows = neighbours.nearest(df, "vec_id", "embedding", F.col("vec_id") % 10 == 0, k=5).collect()
