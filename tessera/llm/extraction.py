@@ -38,9 +38,13 @@ DISCUSSION = frozenset("comment comments commentlist disqus discussion replies r
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|noscript|template|svg|textarea|select|button|iframe|object)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|title|noscript|textarea|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<skipped>template|svg|select|button|object)(?=[\s/>])(?:(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|[^>]*(?:>|\Z))"
     r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[a-z/!?][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
+# What ends a skipped element. A button or select can't hold another one, so the next one shows that it was never closed.
+_END = {name: re.compile(rf"<{slash}{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name, slash in (
+    ("template", "/"), ("svg", "/"), ("object", "/"), ("select", "/?"), ("button", "/?"))}
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 
@@ -85,6 +89,7 @@ def page_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     stack: list[tuple[str, str, int]] = []  # open containers: name, place, number
     opened, linked, in_link, at = 0, 0, False, 0
+    never_closed: set[str] = set()  # skipped elements without a further closing tag
 
     def close() -> None:
         nonlocal linked
@@ -100,10 +105,17 @@ def page_blocks(page: str) -> list[Block]:
         parts.append(text)
         linked += len(text) if in_link else 0
 
-    for markup in _MARKUP.finditer(page):
+    while markup := _MARKUP.search(page, at):
         if markup.start() > at:
             add(page[at:markup.start()])
         at = markup.end()
+        skipped = (markup["skipped"] or "").lower()
+        if skipped and skipped not in never_closed and not (skipped == "svg" and markup[0].endswith("/>")):
+            end = _END[skipped].search(page, at)
+            if end is None:
+                never_closed.add(skipped)
+            elif end[0].startswith("</"):
+                at = end.end()
         name = (markup["name"] or "").lower()
         if name == "a":
             in_link = not markup["end"]

@@ -127,6 +127,15 @@ def test_main_text(spark):
     assert found[2] == found[3] == "" and found[1].startswith("Tea")
 
 
+def test_only_skipped_elements_are_left_out():
+    for tag in ("<svg-icon></svg-icon>", "<button-group>", "<title-bar>", "<svg/>", "<svg class='a' />", "<svg>", "<button>", "<SELECT>",
+                "<object data=x>", "<template>", "<svg><text>no</text></svg>", "<button>no</button>", "<Button class='>'>no</button >"):
+        page = f"<article><p>One.</p>{tag}<p>Two.</p></article>"
+        assert extraction.main_text(page) == "One.\nTwo.", tag
+    assert extraction.main_text("<article><p>One.<button><p>Two.<button>no</button></article>") == "One.\nTwo."
+    assert extraction.main_text("<article><p>One.<svg/><p>Two.<svg>no</svg></article>") == "One.\nTwo."
+
+
 def test_cut_is_minimal():
     rng = random.Random(5)
     for _ in range(60):
