@@ -123,20 +123,6 @@ def std_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> D
     return df.select(*[F.col(f"`{k}`") for k in keep], *scaled_columns(cols, deviations(df, cols)))
 
 
-def dummy_columns(df: DataFrame, col: str, prefix: str | None = None, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Replace ``col`` by one 0/1 column per distinct non-NULL level (all k of them), in level
-    order, named ``<prefix>_<level>``. Levels are found in one distinct pass (count checked)."""
-    prefix = prefix or col
-    levels = [r[0] for r in df.where(F.col(f"`{col}`").isNotNull()).select(F.col(f"`{col}`").cast("string"))
-              .distinct().limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"more than {max_levels} levels in {col}")
-    c = F.col(f"`{col}`").cast("string")
-    others = [F.col(f"`{x}`") for x in df.columns if x != col]
-    return df.select(*others, *[F.when(c.eqNullSafe(F.lit(lv)), 1).otherwise(0).alias(f"{prefix}_{lv}")
-                                for lv in sorted(levels)])
-
-
 def dense_index(df: DataFrame, col: str, out: str = "index", buckets: int = 4096) -> DataFrame:
     """The distinct non-NULL values of ``col``, numbered from 0 without gaps in 32 bits.
 

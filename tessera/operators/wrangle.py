@@ -36,12 +36,6 @@ def replace_whole_values(df: DataFrame, mapping: Mapping[str, str], cols: Sequen
     return df.na.replace(dict(mapping), subset=list(cols))
 
 
-def cast_columns(df: DataFrame, cols: Sequence[str], to: str = "double") -> DataFrame:
-    """Cast ``cols`` to ``to``; under ANSI mode malformed text raises instead of turning NULL."""
-    wanted = set(cols)
-    return df.select(*[q(c).cast(to).alias(c) if c in wanted else q(c) for c in df.columns])
-
-
 def fill_by_column(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Fill NULLs of each named column with its own default."""
     return df.fillna(dict(defaults))
