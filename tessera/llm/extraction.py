@@ -27,6 +27,12 @@ INLINE = frozenset(
 CONTAINERS = frozenset(
     "article aside blockquote body dialog div dl fieldset figure footer form header main menu nav ol "
     "section table ul".split())
+# Elements that hold no text of their own, or the whole page.
+UNMARKED = frozenset("area base col embed head hr html input link meta param source track".split())
+# Open elements that the start of another one ends. Most others also end a paragraph.
+PEERS = {name: frozenset(["p", *names.split()]) for names in (
+    "li", "dt dd", "td th", "tr", "thead tbody tfoot", "option", "h1 h2 h3 h4 h5 h6") for name in names.split()}
+MOST_DEPTH = 512  # as in browsers; elements nested deeper, other than containers, are read as part of the one around them
 CONTENT = frozenset("article main".split())
 BOILERPLATE = frozenset("aside dialog footer form menu nav".split())
 # Words in an element's class or id that mark boilerplate.
@@ -78,7 +84,7 @@ def _place(name: str, attributes: str, outer: str) -> str:
         return "boilerplate"
     if name in CONTENT:
         return "content"
-    if (name == "header" or "header" in words) and outer != "content":
+    if (name == "header" or "header" in words and name in CONTAINERS) and outer != "content":
         return "boilerplate"
     return outer
 
@@ -87,7 +93,7 @@ def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order. White space within a block is one space."""
     blocks: list[Block] = []
     parts: list[str] = []
-    stack: list[tuple[str, str, int]] = []  # open containers: name, place, number
+    stack: list[tuple[str, str, int]] = []  # open elements: name, place, number (0 for all but containers)
     opened, linked, in_link, at = 0, 0, False, 0
     never_closed: set[str] = set()  # skipped elements without a further closing tag
 
@@ -96,10 +102,17 @@ def page_blocks(page: str) -> list[Block]:
         raw = "".join(parts)
         text = " ".join(html.unescape(raw).split())
         if text:
-            blocks.append(Block(text, stack[-1][1] if stack else "unknown", linked / len(raw), tuple(s[2] for s in stack)))
+            blocks.append(Block(text, stack[-1][1] if stack else "unknown", linked / len(raw), tuple(s[2] for s in stack if s[2])))
         parts.clear()
         linked = 0
 
+    def end(names: Iterable[str]) -> None:
+        """End the outermost of the named elements within the innermost container, and what it holds."""
+        first = len(stack)
+        while first and not stack[first - 1][2]:
+            first -= 1
+        del stack[next((i for i in range(first, len(stack)) if stack[i][0] in names), len(stack)):]
+
     def add(text: str) -> None:
         nonlocal linked
         parts.append(text)
@@ -111,11 +124,11 @@ def page_blocks(page: str) -> list[Block]:
         at = markup.end()
         skipped = (markup["skipped"] or "").lower()
         if skipped and skipped not in never_closed and not (skipped == "svg" and markup[0].endswith("/>")):
-            end = _END[skipped].search(page, at)
-            if end is None:
+            closing = _END[skipped].search(page, at)
+            if closing is None:
                 never_closed.add(skipped)
-            elif end[0].startswith("</"):
-                at = end.end()
+            elif closing[0].startswith("</"):
+                at = closing.end()
         name = (markup["name"] or "").lower()
         if name == "a":
             in_link = not markup["end"]
@@ -124,13 +137,20 @@ def page_blocks(page: str) -> list[Block]:
         elif name and name not in INLINE:
             close()
             in_link = False
-            if name in CONTAINERS and not markup["end"]:
-                opened += 1
-                stack.append((name, _place(name, markup["attributes"], stack[-1][1] if stack else "unknown"), opened))
+            if not markup["end"]:
+                if "-" not in name:  # custom elements may stand in a paragraph
+                    end(PEERS.get(name, ("p",)))
+                holds = name in CONTAINERS
+                if holds or name not in UNMARKED and len(stack) < MOST_DEPTH and not markup["attributes"].endswith("/"):
+                    opened += holds
+                    place = _place(name, markup["attributes"], stack[-1][1] if stack else "unknown")
+                    stack.append((name, place, opened if holds else 0))
             elif name in CONTAINERS:
                 depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
                 if depth is not None:
                     del stack[depth:]
+            else:
+                end((name,))
     add(page[at:])
     close()
     return blocks

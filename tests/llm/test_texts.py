@@ -136,6 +136,16 @@ def test_only_skipped_elements_are_left_out():
     assert extraction.main_text("<article><p>One.<svg/><p>Two.<svg>no</svg></article>") == "One.\nTwo."
 
 
+def test_marks_on_any_block():
+    for marked in ('<p class="ad">Buy!</p>', '<p class="ad">Buy!', '<h2 class="newsletter">Join us</h2>', '<h2 id=newsletter>Join<h3>',
+                   '<ul><li class="comment"><p>I like it.</p><ul><li>Me too.</li></ul>So do I.</li></ul>',
+                   '<table><tr class="sponsored"><td>Buy</td><td>now!</td></table>', '<dl><dt class="ad">Buy<dd class="ad">now!</dl>'):
+        page = f"<html class='no-sidebar'><article><h1 class='page-header'>Tea</h1><p>One.</p>{marked}<p>Two.</p></article>"
+        assert extraction.main_text(page) == "Tea\nOne.\nTwo.", marked
+    listed = "<article><ul><li class=ad>Buy!<li>One.<li>Two.</ul><table><tr><td class=ad>Buy!<td>Three.<tr><td>Four.</table></article>"
+    assert extraction.main_text(listed) == "One.\nTwo.\nThree.\nFour."
+
+
 def test_cut_is_minimal():
     rng = random.Random(5)
     for _ in range(60):
