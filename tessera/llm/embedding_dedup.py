@@ -19,14 +19,15 @@ from tessera.llm.scratch import keep
 from tessera.llm.vectors import matrix, unit_rows, usable_vectors
 
 CELL_ROWS = 2048
+MOST_CELLS = 2048  # larger tables have larger cells, so that a worker's share of the centres stays small
 SAMPLE_ROWS = 50_000  # k-means is fitted on about so many vectors
 STRIP = 1024  # rows of one matrix product
 
 
 def fit_cells(vectors: DataFrame, rows: int, cell_rows: int) -> np.ndarray:
-    """Unit centres of spherical k-means, about one for each ``cell_rows`` vectors."""
+    """Unit centres of spherical k-means, one for each ``cell_rows`` vectors, but at most MOST_CELLS."""
     sample = vectors.where(uniform_draw(["key"], 6) < min(1.0, SAMPLE_ROWS / max(rows, 1)))
-    cells = math.ceil(rows / cell_rows)
+    cells = min(math.ceil(rows / cell_rows), MOST_CELLS)
     if cells < 2:
         return np.zeros((1, 1))
     model = KMeans(k=cells, distanceMeasure="cosine", maxIter=10, seed=6, featuresCol="features").fit(
@@ -34,30 +35,33 @@ def fit_cells(vectors: DataFrame, rows: int, cell_rows: int) -> np.ndarray:
     return np.array(model.clusterCenters())
 
 
+def centre_gaps(centres: np.ndarray) -> np.ndarray:
+    """The distance between each two unit centres, never less than the true one."""
+    return np.sqrt(np.maximum(2 - 2 * (centres @ centres.T), 0) + 1e-12)
+
+
 def _cells(vectors: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
     """Add each vector's nearest ``cell`` and the cells ``near`` that may hold a partner.
 
     Two vectors in different cells lie on either side of the plane between the two centres. If their
     cosine is ``least`` or more, neither is further from that plane than the sine of that angle.
     """
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+    shared = vectors.sparkSession.sparkContext.broadcast((centres, centre_gaps(centres)))
     reach = math.sqrt(1 - least * least) + 1e-9
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres = shared.value
-        gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) > 1 else np.zeros((1, 1))
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            units = unit_rows(matrix(batch["vector"]))
-            scores = units @ centres.T if len(centres) > 1 else np.zeros((len(units), 1))
-            home = scores.argmax(axis=1)
-            near = scores.max(axis=1, keepdims=True) - scores <= reach * gaps[home]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(home.astype(np.int32)), pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, near.sum(axis=1).cumsum()].astype(np.int32)),
-                    pa.array(np.nonzero(near)[1].astype(np.int32)))],
-                names=[*batch.schema.names, "cell", "near"])
+        centres, gaps = shared.value
+        for whole in batches:
+            for batch in (whole.slice(at, STRIP) for at in range(0, whole.num_rows, STRIP)):
+                units = unit_rows(matrix(batch["vector"]))
+                scores = units @ centres.T if len(centres) > 1 else np.zeros((len(units), 1))
+                home = scores.argmax(axis=1)
+                near = scores.max(axis=1, keepdims=True) - scores <= reach * gaps[home]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.array(home.astype(np.int32)), pa.ListArray.from_arrays(
+                        pa.array(np.r_[0, near.sum(axis=1).cumsum()].astype(np.int32)),
+                        pa.array(np.nonzero(near)[1].astype(np.int32)))],
+                    names=[*batch.schema.names, "cell", "near"])
 
     names = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema.fields)
     return vectors.mapInArrow(assign, f"{names}, cell int, near array<int>")

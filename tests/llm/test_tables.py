@@ -61,6 +61,17 @@ def test_near_vectors_of_tight_clusters(spark):
     assert [found[i] for i in range(1200)] == ((units @ units.T >= 0.9).sum(axis=1) - 1).tolist()
 
 
+def test_number_of_cells_is_bounded(spark, monkeypatch):
+    df, _ = _vectors(spark)
+    points = df.where("vec_id < 900").withColumnsRenamed({"vec_id": "key", "embedding": "vector"})
+    monkeypatch.setattr(embedding_dedup, "MOST_CELLS", 3)
+    centres = embedding_dedup.fit_cells(points, 900, 100)
+    assert len(centres) == 3
+    gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+    assert np.allclose(embedding_dedup.centre_gaps(centres), gaps, atol=1e-5)
+    assert (embedding_dedup.centre_gaps(centres) >= gaps).all()
+
+
 def test_nearest_vectors(spark):
     df, vectors = _vectors(spark)
     rows = neighbours.nearest(df, "vec_id", "embedding", F.col("vec_id") % 10 == 0, k=5).collect()
