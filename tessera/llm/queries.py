@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, embedding_dedup, extraction, language, mixing, neighbours, repeats, scratch, sharding, simhash, urls
+from tessera.llm import (
+    bpe, embedding_dedup, extraction, language, lines, mixing, neighbours, repeats, scratch, sharding, simhash, urls, whitening,
+)
 from tessera.sources.tables import table_path
 
 URL_RULES = [
@@ -68,6 +70,21 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"), "lang", "source")
 
 
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the long lines that five documents or more share."""
+    found = lines.drop_common_lines(_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"), "kept")
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading components, one row for each; a deviation beyond a long is null."""
+    found = whitening.whiten(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    deviation = F.col("deviation").try_cast("long").alias("deviation")
+    return found.select("vec_id", "n", deviation, "explained", "identity_error", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", F.col("place")).alias("explained"), "identity_error")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors by inner product for every twentieth embedding."""
     vectors = _table(spark, data_dir, "embeddings")

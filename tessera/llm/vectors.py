@@ -22,11 +22,26 @@ def usable_vectors(df: DataFrame, key: str, vector: str, **more: Column) -> Data
     return finite.where(F.size("vector") == F.lit(length))
 
 
-def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A list column of equal lengths as a matrix of doubles."""
+def fixed_point(df: DataFrame, key: str, vector: str, scale: int, **more: Column) -> DataFrame:
+    """``key`` and ``vector`` under these names, and ``more`` columns, with components as whole numbers.
+
+    A component becomes the largest number of steps of 1/``scale`` that isn't above it, so that sums and
+    products are exact in any order. Left out are vectors that are null or empty, that hold a null or
+    non-finite component, or whose length isn't the most frequent one.
+    """
+    named = df.select(F.col(key).alias("key"), F.col(vector).alias("vector"), *(c.alias(name) for name, c in more.items()))
+    finite = named.where(
+        (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
+    length = finite.agg(F.mode(F.size("vector"), True)).first()[0]
+    return finite.where(F.size("vector") == F.lit(length)).withColumn(
+        "vector", F.transform("vector", lambda x: F.floor(x.cast("double") * scale)))
+
+
+def matrix(column: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
+    """A list column of equal lengths as a matrix, of doubles by default."""
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     parts = [c.flatten().to_numpy(zero_copy_only=False).reshape(len(c), -1) for c in chunks if len(c)]
-    return np.concatenate(parts).astype(np.float64) if parts else np.zeros((0, 0))
+    return np.concatenate(parts).astype(kind) if parts else np.zeros((0, 0))
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
