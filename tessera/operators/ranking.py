@@ -3,6 +3,7 @@
 Every top-k here keeps its limit inside the plan (``orderBy(...).limit(k)`` becomes a
 per-partition top-k followed by a merge of at most ``k`` rows per partition), so nothing but the
 ``k`` winners ever meets in one task. Ranks are numbered after the limit, over at most ``k`` rows.
+``rows_below`` ranks a whole table instead, from range partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.conf import shared_dir
+
 
 def _sort_cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -65,3 +68,21 @@ def leading_values(
     return top_k(
         counts, k, [F.desc(count_col), F.asc_nulls_first(col)], offset=skip
     ).select("rank", col, count_col)
+
+
+def rows_below(df: DataFrame, col: str) -> DataFrame:
+    """For each non-NULL value of ``col``, how many rows have a lower one: ``col``, ``below``.
+
+    Equal values are counted first. The values are then range-partitioned; each partition adds up
+    its own counts in order, and only the partitions' totals, one row each, meet in one task.
+    """
+    shared_dir(df.sparkSession)  # sets the checkpoint folder, which fixes who lies in which partition
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = value_counts(df, col, count_col="_n", drop_null=True).repartitionByRange(parts, col).withColumn(
+        "_part", F.spark_partition_id()).checkpoint()
+    earlier = (Window.unboundedPreceding, -1)
+    ahead = ranged.groupBy("_part").agg(F.sum("_n").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(*earlier)), F.lit(0)).alias("_ahead"))
+    own = F.sum("_n").over(Window.partitionBy("_part").orderBy(col).rowsBetween(*earlier))
+    return ranged.withColumn("_own", F.coalesce(own, F.lit(0))).join(F.broadcast(ahead), "_part").select(
+        col, (F.col("_own") + F.col("_ahead")).alias("below"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import utc_date
-from tessera.operators import recommend, wrangle
+from tessera.operators import links, recommend, wrangle
 from tessera.sources import versions
 from tessera.sources.tables import read_table, table_path
 
@@ -100,6 +100,22 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return bought_together(_baskets(spark, data_dir))
 
 
+def linked_products(events: DataFrame) -> DataFrame:
+    """All products that shared baskets link to the best seller, and by how many steps.
+
+    The best seller is in the most baskets; of several, it is the one with the smallest id.
+    """
+    items = events.where((F.col("event_type") == "purchase") & F.col("visit_id").isNotNull()).select(
+        "visit_id", "product_id").distinct()
+    start = items.groupBy("product_id").agg(F.count("*").alias("_n")).orderBy(F.desc("_n"), "product_id").limit(1)
+    return links.steps_from(start, items, "product_id", "visit_id")
+
+
+def products_linked_by_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products to suggest beside the best seller, from its direct companions to distant ones."""
+    return linked_products(_baskets(spark, data_dir))
+
+
 def interaction_strengths(events: DataFrame) -> DataFrame:
     """Cart and purchase rows per known user and product."""
     return events.where(F.col("event_type").isin("cart", "purchase") & F.col("user_id").isNotNull()).groupBy(
@@ -181,6 +197,14 @@ JOIN s sa ON sa.product_id = a.product_id JOIN s sb ON sb.product_id = b.product
 GROUP BY a.product_id, b.product_id
 """
 
+PRODUCTS_LINKED_BY_BASKETS_SQL = """
+WITH RECURSIVE i AS (SELECT DISTINCT visit_id, product_id FROM basket_events
+                     WHERE event_type = 'purchase' AND visit_id IS NOT NULL),
+r AS (SELECT * FROM (SELECT product_id, 0 AS steps FROM i GROUP BY 1 ORDER BY count(*) DESC, product_id LIMIT 1)
+      UNION SELECT b.product_id, steps + 1 FROM r JOIN i a USING (product_id) JOIN i b USING (visit_id) WHERE steps < 20)
+SELECT product_id, min(steps) AS steps FROM r GROUP BY product_id
+"""
+
 SHOPPER_ACTIVITY_PROFILE_SQL = """
 WITH u AS (SELECT user_id FROM shop_events UNION SELECT user_id FROM basket_events),
 c AS (SELECT user_id, count(*) FILTER (WHERE event_type = 'view') AS v, count(*) FILTER (WHERE event_type = 'cart') AS k,

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tessera.functions.time import utc_date
 from tessera.operators import behavior
@@ -17,18 +17,19 @@ from tessera.sources.tables import SCHEMAS
 from tessera.streaming.sinks import merge_batches, read_derived, read_latest, upsert_batches
 
 
-def click_stream(spark: SparkSession, source: str, *, files_per_batch: int | None = None) -> DataFrame:
-    """The click log as a stream of Parquet files under ``source`` (a folder or glob).
+def click_stream(spark: SparkSession, source: str, *, files_per_batch: int | None = None, table: str = "shop_events") -> DataFrame:
+    """The click log, or another ``table``, as a stream of Parquet files under ``source`` (a folder or glob).
 
     A batch takes all files that have arrived, or at most ``files_per_batch``.
     """
-    reader = spark.readStream.schema(SCHEMAS["shop_events"])
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def start_query(writer: DataStreamWriter, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a stream that ends with the files at hand (``once``) or goes on until it is stopped."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -42,11 +43,11 @@ def start_click_ingest(
     """Append valid rows to ``table`` (partitioned by event date) and invalid ones, with the
     failed rule, to ``quarantine``. The file sink's commit log makes each file land once."""
     valid, bad = prepare_clicks(click_stream(spark, source))
-    q_valid = _start(
+    q_valid = start_query(
         valid.writeStream.format("parquet").partitionBy("event_date").option("path", table),
         f"{checkpoint}/valid", once,
     )
-    q_bad = _start(bad.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine", once)
+    q_bad = start_query(bad.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine", once)
     return [q_valid, q_bad]
 
 
@@ -68,7 +69,7 @@ def _flat_window(df: DataFrame) -> DataFrame:
 
 def start_hourly_counts(spark: SparkSession, source: str, output: str, checkpoint: str, *, once: bool = True) -> StreamingQuery:
     counts = hourly_event_counts(click_stream(spark, source))
-    return _start(counts.writeStream.outputMode("update").foreachBatch(upsert_batches(output, _flat_window)),
+    return start_query(counts.writeStream.outputMode("update").foreachBatch(upsert_batches(output, _flat_window)),
                   checkpoint, once)
 
 
@@ -88,7 +89,7 @@ def watermarked_brand_views(events: DataFrame, delay: str = "1 hour") -> DataFra
 def start_brand_views(spark: SparkSession, source: str, output: str, checkpoint: str, *, delay: str = "1 hour",
                       once: bool = True) -> StreamingQuery:
     views = watermarked_brand_views(click_stream(spark, source), delay)
-    return _start(views.writeStream.outputMode("update").foreachBatch(upsert_batches(output, _flat_window)),
+    return start_query(views.writeStream.outputMode("update").foreachBatch(upsert_batches(output, _flat_window)),
                   checkpoint, once)
 
 
@@ -112,7 +113,7 @@ def _purchase_value(df: DataFrame) -> DataFrame:
 
 def start_purchase_totals(spark: SparkSession, source: str, output: str, checkpoint: str, *, once: bool = True) -> StreamingQuery:
     totals = daily_brand_purchases(click_stream(spark, source))
-    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert_batches(output, _purchase_value)),
+    return start_query(totals.writeStream.outputMode("update").foreachBatch(upsert_batches(output, _purchase_value)),
                   checkpoint, once)
 
 
@@ -130,7 +131,7 @@ def start_user_features(spark: SparkSession, source: str, output: str, checkpoin
     data arrives."""
     partials = behavior.user_brand_partials(click_stream(spark, source))
     merge = merge_batches(output, ["user_id", "brand"], behavior.features_from_partials)
-    return _start(partials.writeStream.outputMode("update").foreachBatch(merge), checkpoint, once)
+    return start_query(partials.writeStream.outputMode("update").foreachBatch(merge), checkpoint, once)
 
 
 def read_user_features(spark: SparkSession, output: str) -> DataFrame:
