@@ -13,4 +13,4 @@ Sub-packages:
 * ``streaming`` - Structured Streaming versions of the click-log jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"

@@ -1,9 +1,8 @@
 """Categorical codebooks, indicator coding and scaling.
 
 A codebook is computed as one distributed aggregate over all categorical columns at once
-(``stack`` to long form, then ``groupBy(column, level)``). Only the codebook itself - a
-model-sized table with a checked level count - reaches the driver, where it becomes literal
-``CASE`` expressions that stay inside whole-stage codegen.
+(``stack`` to long form, then ``groupBy(column, level)``). Only a fitted model takes its levels to
+the driver, which also holds a coefficient for each of them.
 """
 
 from __future__ import annotations
@@ -13,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
-
 
 def category_codebook(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per column and non-NULL level: ``column_name, level, n, code``.
@@ -35,57 +32,25 @@ def category_codebook(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
-def collect_levels(codebook: DataFrame, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Levels of each column in code order, on the driver; raises past ``max_levels``."""
-    rows = codebook.select("column_name", "level", "code").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} categorical levels; use a text or hash encoding")
+def collect_levels(codebook: DataFrame) -> dict[str, list[str]]:
+    """Levels of each column in code order, for a model that has a coefficient for each."""
     out: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r["column_name"], r["code"])):
+    for r in sorted(codebook.select("column_name", "level", "code").collect(), key=lambda r: (r["column_name"], r["code"])):
         out.setdefault(r["column_name"], []).append(r["level"])
     return out
 
 
-def indicator_columns(
-    col: str, levels: Sequence[str], *, prefix: str | None = None, unseen_slot: bool = False
-) -> list[tuple[str, Column]]:
-    """k - 1 indicator expressions for ``levels`` in code order, as (term name, column) pairs.
-
-    The last (rarest) level and any value outside ``levels`` are all zeros, unless
-    ``unseen_slot`` adds a slot for the latter. Term names are ``<prefix>_<level>``; they can
-    differ only by case, so callers alias the columns to positional names before selecting.
-    """
-    prefix = prefix or col
-    c = F.col(f"`{col}`")
-    out = [(f"{prefix}_{lv}", F.when(c == F.lit(lv), 1).otherwise(0)) for lv in levels[:-1]]
-    if unseen_slot:
-        known = c.isin(*levels) if levels else F.lit(False)
-        out.append((f"{prefix}__unseen", F.when(c.isNotNull() & ~known, 1).otherwise(0)))
-    return out
-
-
-def one_hot_long(
-    df: DataFrame, key: str, levels: dict[str, list[str]], carry: Sequence[str] = ()
-) -> DataFrame:
+def one_hot_long(df: DataFrame, key: str, codebook: DataFrame, cols: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """Long-form indicator coding: one row per key, column and slot with value 0 or 1.
 
-    A column with k levels gets slots 0 .. k - 2; a value with code c < k - 1 sets slot c.
+    A column with k levels in ``codebook`` gets slots 0 .. k - 2; a value with code c < k - 1 sets slot c.
     """
-    entries = []
-    for col, lv in levels.items():
-        for slot, level in enumerate(lv[:-1]):
-            entries.append(F.struct(
-                F.lit(col).alias("column_name"),
-                F.lit(slot).alias("slot"),
-                F.when(F.col(f"`{col}`") == F.lit(level), 1).otherwise(0).alias("value"),
-            ))
-    if not entries:
-        return df.select(key, F.lit(None).cast("string").alias("column_name"),
-                         F.lit(None).cast("int").alias("slot"), F.lit(None).cast("int").alias("value"),
-                         *carry).limit(0)
-    return df.select(key, *carry, F.inline(F.array(*entries))).select(
-        key, "column_name", "slot", "value", *carry
-    )
+    last = codebook.groupBy("column_name").agg(F.max("code").alias("_last"))
+    book = codebook.select("column_name", "level", "code").join(last.where("_last > 0"), "column_name")
+    answers = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("level")) for c in cols])
+    return df.select(key, *carry, F.inline(answers)).join(book, ["column_name", "level"]).select(
+        key, "column_name", F.explode(F.sequence(F.lit(0), F.col("_last") - 1)).alias("slot"), "code", *carry,
+    ).select(key, "column_name", "slot", (F.col("slot") == F.col("code")).cast("int").alias("value"), *carry)
 
 
 def fixed_indicators(col: str, values: Sequence[str], names: Sequence[str], *, normalise: bool = True) -> list[Column]:

@@ -38,6 +38,11 @@ class OlsFit:
     label: str
     n: int
 
+    @property
+    def iterations(self) -> int:
+        """Steps of the solver: 0 for the normal equations, which are solved at once."""
+        return int(self.model.summary.totalIterations)
+
     def predict(self, df: DataFrame) -> Column:
         """The prediction as a plain column expression (NULL when an input is NULL)."""
         pred = F.lit(float(self.model.intercept))

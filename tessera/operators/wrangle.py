@@ -41,11 +41,6 @@ def fill_by_column(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.fillna(dict(defaults))
 
 
-def distinct_row_count(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Number of distinct tuples of ``cols``, a NULL counting as a value (one row: ``n``)."""
-    return df.select(*[q(c) for c in cols]).distinct().agg(F.count(F.lit(1)).alias("n"))
-
-
 def join_feature_tables(tables: Sequence[DataFrame], key: str, fill: float | int = 0) -> DataFrame:
     """Full outer join of per-entity feature tables on ``key``; gaps become ``fill``.
 

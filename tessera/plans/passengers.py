@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import classification, encode, profile, split, wrangle
-from tessera.operators.vectors import assemble_exprs
+from tessera.operators import categorical, classification, profile, split, wrangle
 from tessera.sources import versions
 from tessera.sources.tables import read_table, table_path
 
@@ -48,72 +48,51 @@ NUMERIC = ["pclass", "age", "sib_sp", "parch", "fare"]
 SPLIT_SEED = 5
 
 
-def _design(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame, list[str]]:
-    pairs = []
-    for c in CATEGORICAL:
-        pairs += encode.indicator_columns(c, levels.get(c, []), unseen_slot=True)
-    pairs += [(c, F.col(c).cast("double")) for c in NUMERIC]
-    base = df.withColumn("label", F.col("survived").cast("double"))
-    design = assemble_exprs(base, [e for _, e in pairs], keep=["passenger_id", "label"])
-    return design, [t for t, _ in pairs]
+def _labelled(df: DataFrame) -> DataFrame:
+    return df.withColumn("label", F.col("survived").cast("double"))
 
 
-def fit_survival_model(spark: SparkSession, data_dir: str):
-    """Encoders and logistic classifier fitted on the 70% training part of complete rows;
-    returns (model, feature names, scored test rows)."""
-    rows = wrangle.complete_rows(_passengers(spark, data_dir), MODEL_COLUMNS)
-    train, test = split.keyed_split(rows, ["passenger_id"], 0.3, SPLIT_SEED)
-    levels = encode.collect_levels(encode.category_codebook(train, CATEGORICAL))
-    design, features = _design(train, levels)
-    model = classification.logistic_fit(design)
-    versions.keep_model(spark, "survival_model", [table_path(data_dir, "passengers")],
-                        {"split": SPLIT_SEED, "levels": levels}, model)
-    test_design, _ = _design(test, levels)
-    scored = model.transform(test_design).select(
-        "passenger_id", F.col("label").cast("int").alias("actual"),
-        classification.threshold_label(classification.positive_probability()).alias("predicted"),
-    )
-    return model, features, scored
-
-
-def fit_survival_scores(rows: DataFrame) -> dict:
-    """Levels, fill values and coefficients of the maximum-likelihood logistic model of survival,
-    as plain values, from passengers with no model column missing."""
-    levels = encode.collect_levels(encode.category_codebook(rows, CATEGORICAL))
-    slots = [(c, lv) for c in CATEGORICAL for lv in levels.get(c, [])[:-1]]
-    inputs = [F.when(F.col(c) == lv, 1.0).otherwise(0.0) for c, lv in slots] + [F.col(c).cast("double") for c in NUMERIC]
-    design = assemble_exprs(rows.withColumn("label", F.col("survived").cast("double")), inputs, keep=["label"])
-    model = classification.glm_logit_fit(design)
-    return {"slots": slots, "numbers": NUMERIC, "weights": [float(w) for w in model.coefficients],
-            "intercept": float(model.intercept),
-            "fill": {"age": rows.agg(F.avg("age")).first()[0], "embarked": levels["embarked"][0]}}
-
-
-def score_survival(passengers: DataFrame, model: dict) -> DataFrame:
-    """Probability and prediction per passenger from a saved model, gaps filled by its values."""
-    filled = wrangle.fill_by_column(passengers, model["fill"])
-    inputs = [F.when(F.col(c) == lv, 1.0).otherwise(0.0) for c, lv in model["slots"]]
-    inputs += [F.col(c).cast("double") for c in model["numbers"]]
-    z = F.lit(model["intercept"])
-    for x, w in zip(inputs, model["weights"]):
-        z = z + x * F.lit(w)
-    return filled.select("passenger_id", (1 / (1 + F.exp(-z))).alias("probability")).withColumn(
-        "predicted", classification.threshold_label("probability"))
+def fit_classifier(train: DataFrame) -> PipelineModel:
+    """Encoding and logistic classifier as one model that can be saved.
+
+    Nothing is learnt about a level that ``train`` lacks, so it counts as the rarest one.
+    """
+    stages, _ = categorical.encoding_stages(train, CATEGORICAL, NUMERIC)
+    return PipelineModel([*stages, classification.logistic_fit(categorical.encode_rows(_labelled(train), stages))])
+
+
+def predict_survival(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``predicted`` for each row: 1 where the probability of survival is above one half."""
+    return model.transform(rows).select(
+        *rows.columns, classification.threshold_label(classification.positive_probability()).alias("predicted"))
+
+
+def fit_survival_scores(rows: DataFrame) -> PipelineModel:
+    """Fill values, encoding and maximum-likelihood logistic model of survival as one model, from passengers
+    with no model column missing. NULL ages become the mean, NULL ports the most frequent one."""
+    ports = rows.groupBy("embarked").count().orderBy(F.desc("count"), "embarked").first()
+    fill = categorical.fill_stage({"age": rows.agg(F.avg("age")).first()[0], "embarked": ports["embarked"]})
+    stages, _ = categorical.encoding_stages(rows, CATEGORICAL, NUMERIC)
+    return PipelineModel([fill, *stages, classification.glm_logit_fit(categorical.encode_rows(_labelled(rows), stages))])
 
 
 def passenger_survival_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival probability of every passenger, incomplete ones included, from the saved model."""
     passengers = _passengers(spark, data_dir)
-    model = versions.fitted_record(
+    model = versions.fitted_pipeline(
         spark, "survival_scores", [table_path(data_dir, "passengers")], {},
         lambda: fit_survival_scores(wrangle.complete_rows(passengers, MODEL_COLUMNS)))
-    return score_survival(passengers, model)
+    return model.transform(passengers).select("passenger_id", F.col("prediction").alias("probability")).withColumn(
+        "predicted", classification.threshold_label("probability"))
 
 
 def passenger_survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test outcome counts of the survival classifier, all four cells."""
-    _, _, scored = fit_survival_model(spark, data_dir)
-    return classification.confusion_matrix(scored, "actual", "predicted")
+    """Test outcome counts of the classifier fitted on 70% of the complete rows, which is saved; all four cells."""
+    rows = wrangle.complete_rows(_passengers(spark, data_dir), MODEL_COLUMNS)
+    train, test = split.keyed_split(rows, ["passenger_id"], 0.3, SPLIT_SEED)
+    model = fit_classifier(train)
+    versions.keep_model(spark, "survival_model", [table_path(data_dir, "passengers")], {"split": SPLIT_SEED}, model)
+    return classification.confusion_matrix(predict_survival(model, test), "survived", "predicted")
 
 
 PASSENGER_PROFILE_SQL = """

@@ -69,7 +69,8 @@ def spend_regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_training_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training n, MSE, RMSE, R squared and adjusted R squared of the 70% fit."""
+    """Training n, MSE, RMSE, R squared and adjusted R squared of the 70% fit, and the solver's iterations."""
     rows = _complete(_accounts(spark, data_dir))
     train, _ = split.keyed_split(rows, ["email"], 0.3, SPLIT_SEED)
-    return regression.fit_statistics(train, regression.ols_fit(train, MEASURES, LABEL))
+    fit = regression.ols_fit(train, MEASURES, LABEL)
+    return regression.fit_statistics(train, fit).withColumn("n_iterations", F.lit(fit.iterations))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import classification, encode, split, wrangle
-from tessera.operators.vectors import assemble_exprs
+from tessera.operators import categorical, classification, encode, split, wrangle
 from tessera.sources import versions
 from tessera.sources.tables import read_table, table_path
 
@@ -33,61 +33,55 @@ def _complete(df: DataFrame) -> DataFrame:
 def survey_one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form k - 1 indicator slots per answer, the rarest level being all zeros."""
     df = _survey(spark, data_dir)
-    levels = encode.collect_levels(encode.category_codebook(df, ANSWERS))
-    levels = {c: levels.get(c, []) for c in ANSWERS}
-    return encode.one_hot_long(_complete(df), "respondent_id", levels, carry=["y"])
+    return encode.one_hot_long(_complete(df), "respondent_id", encode.category_codebook(df, ANSWERS), ANSWERS, carry=["y"])
 
 
 SPLIT_SEED = 3
 
 
-def _design(df: DataFrame, levels: dict[str, list[str]]) -> tuple[DataFrame, list[str]]:
-    """Indicator columns for every answer (rarest level and unseen values all zeros)."""
-    pairs = []
-    for c in ANSWERS:
-        pairs += encode.indicator_columns(c, levels.get(c, []))
-    base = df.withColumn("label", F.col("y").cast("double"))
-    design = assemble_exprs(base, [e for _, e in pairs], keep=["respondent_id", "label"])
-    return design, [t for t, _ in pairs]
+def _labelled(df: DataFrame) -> DataFrame:
+    return _complete(df).withColumn("label", F.col("y").cast("double"))
 
 
 def survey_glm_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binomial logit of y on all indicator slots: estimate, standard error, Wald z and p."""
     df = _survey(spark, data_dir)
-    levels = encode.collect_levels(encode.category_codebook(df, ANSWERS))
-    design, terms = _design(_complete(df), levels)
-    model = classification.glm_logit_fit(design)
-    return classification.glm_coefficient_table(spark, model, terms)
-
-
-def fit_survey_logit(spark: SparkSession, data_dir: str):
-    """Codebook and binomial logit fitted on the 80% training part; returns
-    (model, terms, scored test rows)."""
-    rows = _complete(_survey(spark, data_dir))
-    train, test = split.keyed_split(rows, ["respondent_id"], 0.2, SPLIT_SEED)
-    levels = encode.collect_levels(encode.category_codebook(train, ANSWERS))
-    design, terms = _design(train, levels)
-    model = classification.glm_logit_fit(design)
-    versions.keep_model(spark, "survey_model", [table_path(data_dir, "survey_responses")],
-                        {"split": SPLIT_SEED, "levels": levels}, model)
-    test_design, _ = _design(test, levels)
-    scored = model.transform(test_design).select(
-        "respondent_id", F.col("label").cast("int").alias("actual"),
-        classification.threshold_label("prediction").alias("predicted"),
-    )
-    return model, terms, scored
+    stages, terms = categorical.encoding_stages(df, ANSWERS)
+    design = categorical.encode_rows(_labelled(df), stages)
+    return classification.glm_coefficient_table(spark, classification.glm_logit_fit(design), terms, design)
+
+
+def fit_logit(train: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """Encoding and binomial logit as one model that can be saved, and the names of its terms."""
+    stages, terms = categorical.encoding_stages(train, ANSWERS)
+    model = classification.glm_logit_fit(categorical.encode_rows(_labelled(train), stages))
+    return PipelineModel([*stages, model]), terms
+
+
+def predict_answers(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``predicted`` for each complete row: 1 where the fitted probability is above one half."""
+    return model.transform(_complete(rows)).select(*rows.columns, classification.threshold_label("prediction").alias("predicted"))
+
+
+def fit_survey_logit(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, list[str], DataFrame, DataFrame]:
+    """The model fitted on 80% of the complete rows, which is also saved, its terms, and both parts."""
+    train, test = split.keyed_split(_complete(_survey(spark, data_dir)), ["respondent_id"], 0.2, SPLIT_SEED)
+    model, terms = fit_logit(train)
+    versions.keep_model(spark, "survey_model", [table_path(data_dir, "survey_responses")], {"split": SPLIT_SEED}, model)
+    return model, terms, train, test
 
 
 def survey_logit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test confusion matrix of the logit model cut at 0.5, all four cells."""
-    _, _, scored = fit_survey_logit(spark, data_dir)
-    return classification.confusion_matrix(scored, "actual", "predicted")
+    model, _, _, test = fit_survey_logit(spark, data_dir)
+    return classification.confusion_matrix(predict_answers(model, test), "y", "predicted")
 
 
 def survey_logit_training_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient table of the logit model fitted on the training part."""
-    model, terms, _ = fit_survey_logit(spark, data_dir)
-    return classification.glm_coefficient_table(spark, model, terms)
+    model, terms, train, _ = fit_survey_logit(spark, data_dir)
+    design = PipelineModel(model.stages[:-1]).transform(_labelled(train))
+    return classification.glm_coefficient_table(spark, model.stages[-1], terms, design)
 
 
 def survey_clean_answers(spark: SparkSession, data_dir: str) -> DataFrame:
