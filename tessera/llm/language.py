@@ -156,5 +156,6 @@ def identify_languages(df: DataFrame, model: LanguageModel, text: str = "text")
         return pa.StructArray.from_arrays(
             [pa.array(names[best], pa.string()), pa.array(score)], names=["lang_pred", "score"])
 
-    return small_batches(df).withColumn("_found", identified(text)).withColumns(
+    # Not marked as deterministic, or a filter on the result would make Spark score every text twice.
+    return small_batches(df).withColumn("_found", identified.asNondeterministic()(text)).withColumns(
         {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
