@@ -24,6 +24,10 @@ PIECE_CHARS = 1 << 18
 # cut there without changing its tokens.
 _SAFE_CUT = regex.compile(r"(?<=\p{L})(?=[ \n\p{N}\p{P}])")
 
+# The split pattern takes a run of white space as one match, up to its last character if other text
+# follows. The library's matcher overflows its stack on very long runs, so they are matched here.
+_LONG_SPACE = regex.compile(r"\s{10000,}+")
+
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
@@ -52,7 +56,14 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(encoding: tiktoken.Encoding, text: str) -> bytes:
-    return b"".join(np.array(encoding.encode_ordinary(p), "<u4").tobytes() for p in pieces(text))
+    parts, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += map(encoding.encode_ordinary, pieces(text[start:run.start()]))
+        parts.append(encoding._encode_single_piece(text[run.start():end]))
+        start = end
+    parts += map(encoding.encode_ordinary, pieces(text[start:]))
+    return b"".join(np.array(p, "<u4").tobytes() for p in parts)
 
 
 def encode(df: DataFrame, ranks: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
