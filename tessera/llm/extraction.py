@@ -51,13 +51,19 @@ _MARKUP = re.compile(
 # What ends a skipped element. A button or select can't hold another one, so the next one shows that it was never closed.
 _END = {name: re.compile(rf"<{slash}{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name, slash in (
     ("template", "/"), ("svg", "/"), ("object", "/"), ("select", "/?"), ("button", "/?"))}
+# Words that say nothing about the text beside such a marker. Others do: "share-price" is no sharing menu.
+STRUCTURE = frozenset(
+    "area article bar block body bottom box button buttons col column container content entry first form global group header "
+    "inner item items js last layer layout left link links list main middle module outer overlay page panel post primary region "
+    "right row secondary section site slot small sticky text thread top unit user wrap wrapper zone".split())
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-_WORD = re.compile(r"[a-z]+")
+_WORD = re.compile(r"[a-z]{2,}")
 
 # Scores: above 0 speaks for content.
-PLACE_SCORE = {"content": 5.0, "unknown": -0.5, "boilerplate": -6.0, "discussion": -6.0}
+PLACE_SCORE = {"content": 5.0, "unknown": -0.5, "plain": 2.5, "boilerplate": -6.0, "discussion": -6.0}
 LENGTH_SCORE, LONG = 2.0, 120  # for a block of LONG characters or more
-LINK_SCORE = -3.0  # for a block of links only
+LINK_SCORE = {"plain": -6.0}  # for a block of links only
+OTHER_LINK_SCORE = -3.0
 SMOOTHNESS = 1.0
 
 
@@ -70,12 +76,27 @@ class Block:
 
     @property
     def score(self) -> float:
-        return (PLACE_SCORE[self.place] + LENGTH_SCORE * min(1.0, len(self.text) / LONG) + LINK_SCORE * self.links)
+        return (PLACE_SCORE[self.place] + LENGTH_SCORE * min(1.0, len(self.text) / LONG)
+                + LINK_SCORE.get(self.place, OTHER_LINK_SCORE) * self.links)
+
+
+def _marks(attributes: str) -> set[str]:
+    """The marker words among an element's class names, ids and roles.
+
+    A name counts if all its words are markers or speak of structure only.
+    """
+    found = set()
+    for value in _NAMED.findall(attributes):
+        for name in value.lower().strip("\"'").split():
+            words = set(_WORD.findall(name))
+            if words <= MARKERS | DISCUSSION | STRUCTURE:
+                found |= words
+    return found
 
 
 def _place(name: str, attributes: str, outer: str) -> str:
     """What an element says about its text, given what the elements around it say."""
-    words = {w for value in _NAMED.findall(attributes) for w in _WORD.findall(value.lower())} if attributes else set()
+    words = _marks(attributes) if attributes else set()
     if outer == "discussion" or words & DISCUSSION:
         return "discussion"
     if name == "body":
@@ -153,6 +174,9 @@ def page_blocks(page: str) -> list[Block]:
                 end((name,))
     add(page[at:])
     close()
+    if not any(b.place == "content" for b in blocks):  # nothing on the page is named as its content
+        for block in blocks:
+            block.place = "plain" if block.place == "unknown" else block.place
     return blocks
 
 

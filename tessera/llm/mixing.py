@@ -89,8 +89,8 @@ def balance(groups: DataFrame, sources: list[Source], most: int) -> list[Source]
             step = s.tilt - over / slope if slope else np.inf
             s.tilt = float(step if low[i] < step < high[i] else (low[i] + high[i]) / 2)
         if done:
-            break
-    return sources
+            return sources
+    raise RuntimeError(f"the sources did not come to their targets within {MOST_STEPS} steps")
 
 
 def mix_sources(df: DataFrame, key: str, source: str = "source", text: str = "text",

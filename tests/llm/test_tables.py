@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import embedding_dedup, mixing, neighbours, sharding, urls
@@ -113,6 +114,13 @@ def test_shares_are_filled_by_weight():
     assert mixing.share_by_weight([0, 0], [1, 2], 3) == [0, 0]
 
 
+def test_mix_that_is_not_balanced_in_time(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_STEPS", 1)
+    df = spark.createDataFrame([(i, "ab"[i % 2], "w " * (i + 1)) for i in range(60)], "doc_id long, source string, text string")
+    with pytest.raises(RuntimeError):
+        mixing.mix_sources(df, "doc_id")
+
+
 def test_mix_meets_its_targets(spark):
     rng = np.random.default_rng(4)
     rows = [(i, None if i % 4 == 3 else "abc"[i % 4], "w " * int(n)) for i, n in enumerate(rng.integers(0, 90, 800))]
