@@ -50,7 +50,8 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages of 400 bytes and more that repeat."""
     found = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        repeats.whole_characters("kept").alias("text"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ the text:
 2. Runs whose anchor bytes occur once hold no repeated window. Runs that occur twice as a whole are
    repeated as a whole.
 3. For the remaining runs, mostly at the edges of repeated passages, each window's hash is counted.
+
+What is removed rests on hashes alone, of 128 bits together: a run's anchor and content, or two for a window.
 """
 
 from __future__ import annotations
@@ -30,17 +32,17 @@ PIECE_BYTES = 1 << 18  # very long texts are scanned in pieces that overlap by a
 
 @lru_cache(maxsize=1)
 def _powers() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random number for each byte, and the powers of a multiplier and of its inverse modulo 2^64."""
+    """Two random numbers for each byte, and the powers of a multiplier and of its inverse modulo 2^64."""
     base = 0x9E3779B97F4A7C15
     size = 2 * PIECE_BYTES
     up = np.cumprod(np.r_[np.uint64(1), np.full(size, base, np.uint64)])
     down = np.cumprod(np.r_[np.uint64(1), np.full(size, pow(base, -1, 1 << 64), np.uint64)])
-    return np.random.default_rng(400).integers(0, 1 << 64, 256, np.uint64), up, down
+    return np.random.default_rng(400).integers(0, 1 << 64, (2, 256), np.uint64), up, down
 
 
-def _prefix_sums(data: np.ndarray) -> np.ndarray:
+def _prefix_sums(data: np.ndarray, which: int = 0) -> np.ndarray:
     values, up, _ = _powers()
-    return np.cumsum(np.r_[np.uint64(0), values[data] * up[:len(data)]])
+    return np.cumsum(np.r_[np.uint64(0), values[which][data] * up[:len(data)]])
 
 
 def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, origin: np.ndarray) -> np.ndarray:
@@ -51,10 +53,10 @@ def _hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, origin: np.n
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each run of ``length`` bytes."""
+def window_hashes(data: np.ndarray, length: int, which: int) -> np.ndarray:
+    """The first or second hash of each run of ``length`` bytes."""
     starts = np.arange(len(data) - length + 1)
-    return _hashes(_prefix_sums(data), starts, starts + length, starts)
+    return _hashes(_prefix_sums(data, which), starts, starts + length, starts)
 
 
 def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -108,37 +110,45 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                 names=["_row", "_row2", "start", "count", "anchor", "content"])
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Two hashes of each window; its ``place`` holds ``_row2`` and its start, as shuffled rows should be short."""
         for batch in batches:
             for id_, id2, text, runs in zip(*(batch[c] for c in ("_row", "_row2", "text", "runs"))):
                 data, runs = _bytes(text), runs.as_py()
                 places = [np.arange(r["start"], r["start"] + r["count"]) for r in runs]
-                hashes = [window_hashes(data[r["start"]:r["start"] + r["count"] - 1 + length], length) for r in runs]
+                spans = [data[r["start"]:r["start"] + r["count"] - 1 + length] for r in runs]
+                hashes = [np.concatenate([window_hashes(s, length, which) for s in spans]).view(np.int64) for which in (0, 1)]
                 single = np.repeat([r["single"] for r in runs], [r["count"] for r in runs])
                 n = len(single)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(n, id_.as_py())), pa.array(np.full(n, id2.as_py(), np.int32)),
-                     pa.array(np.concatenate(places).astype(np.int32)),
-                     pa.array(np.concatenate(hashes).view(np.int64)), pa.array(single)],
-                    names=["_row", "_row2", "start", "window", "single"])
+                    [pa.array(np.full(n, id_.as_py())), pa.array((id2.as_py() << 32) + np.concatenate(places)),
+                     *map(pa.array, hashes), pa.array(single)],
+                    names=["_row", "place", "window", "window2", "single"])
 
     runs = keep(rows.select("_row", "_row2", F.col("text").cast("binary").alias("text")).mapInArrow(
         scan, "_row long, _row2 int, start array<int>, count array<int>, anchor array<long>, content array<long>"), "runs")
     runs = runs.select("_row", "_row2", F.inline(F.arrays_zip("start", "count", "anchor", "content")))
     anchors = keep(runs.groupBy("anchor").agg(
         F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ")).where("n > 1").drop("n"), "anchors")
-    likely = keep(runs.join(anchors, "anchor").drop("anchor"), "runs")
-
-    contents = likely.groupBy("content").agg(
-        F.count("*").alias("n"), F.first("differ").alias("differ"), F.min(F.struct("_row", "_row2", "start", "count")).alias("run"))
-    whole = likely.join(contents.where("n > 1").select("content"), "content").select("_row", "_row2", "start", "count")
+    likely = keep(runs.join(anchors, "anchor"), "runs")
+
+    # Repeated contents and windows are written before rows are joined with them. Spark then knows their
+    # size, and can split the rows of a passage that very many texts share.
+    same = ["anchor", "content"]
+    contents = keep(likely.groupBy(*same).agg(
+        F.count("*").alias("n"), F.first("differ").alias("differ"), F.min(F.struct("_row", "_row2", "start", "count")).alias("run")
+    ).where("n > 1 or differ"), "contents")
+    whole = likely.join(contents.where("n > 1").select(same), same).select("_row", "_row2", "start", "count")
     open_runs = keep(
         contents.where("differ").select("run.*", (F.col("n") == 1).alias("single"))
         .groupBy("_row", "_row2").agg(F.collect_list(F.struct("start", "count", "single")).alias("runs")), "runs")
     windows = join_sized(rows, open_runs, ["_row", "_row2"], "inner", 2 + 3 * F.size("runs")).select(
         "_row", "_row2", F.col("text").cast("binary").alias("text"), "runs"
-    ).mapInArrow(hash_windows, "_row long, _row2 int, start int, window long, single boolean")
-    repeated = windows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    partly = windows.where("single").join(repeated, "window").select("_row", "_row2", "start", F.lit(1).alias("count"))
+    ).mapInArrow(hash_windows, "_row long, place long, window long, window2 long, single boolean")
+    both = ["window", "window2"]
+    repeated = keep(windows.groupBy(*both).agg(F.count("*").alias("n")).where("n > 1").select(both), "windows")
+    partly = windows.where("single").drop("single").join(repeated, both).select(
+        "_row", F.shiftright("place", 32).cast("int").alias("_row2"), F.col("place").bitwiseAND(0xFFFFFFFF).cast("int").alias("start"),
+        F.lit(1).alias("count"))
 
     @F.arrow_udf("array<struct<start:int,end:int>>")
     def merge(starts: pa.Array, counts: pa.Array) -> pa.Array:

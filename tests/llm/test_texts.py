@@ -87,6 +87,20 @@ def test_tokens_match_the_library_and_decode_to_the_text(docs):
     assert [i for p in cut for i in encoding.encode_ordinary(p)] == encoding.encode_ordinary(mixed)
 
 
+def test_long_runs_of_white_space(monkeypatch):
+    encoding = bpe._encoding(bpe.read_ranks())
+    run = " " * 3_000_000
+    for text, parts in ((run, [run]), (run + "a", [run[1:], " a"]), ("a" + run, ["a", run]), (f"a{run}\n1", ["a", run, "\n", "1"])):
+        ids = np.frombuffer(bpe.encode_text(encoding, text), "<u4").tolist()
+        assert ids == [i for p in parts for i in encoding._encode_single_piece(p)]
+        assert encoding.decode_bytes(ids) == text.encode()
+    monkeypatch.setattr(bpe, "_LONG_SPACE", bpe.regex.compile(r"\s{3,}+"))
+    rng = random.Random(6)
+    for _ in range(300):
+        text = "".join(rng.choices(["a", "'s", "1", "-", " ", "  ", "\n", "\t  ", "\u3000", "\x1f"], k=12))
+        assert np.frombuffer(bpe.encode_text(encoding, text), "<u4").tolist() == encoding.encode_ordinary(text)
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     model = language.fit_languages(table.where("doc_id % 5 != 0"), "doc_id")
@@ -146,6 +160,24 @@ def test_marks_on_any_block():
     assert extraction.main_text(listed) == "One.\nTwo.\nThree.\nFour."
 
 
+LONG = "Tea is made from the leaves of a bush that grows on hills in many warm countries, and people drink it every day."
+
+
+def test_pages_that_do_not_name_their_content():
+    for page, text in {
+            "<body><h1>Tea</h1><p>Tea is a drink.</p><p>It is made from leaves.</p></body>": "Tea\nTea is a drink.\nIt is made from leaves.",
+            "<div class='post-content'><p>A short post.</p></div>": "A short post.",
+            f"<p>{LONG}</p><p><a href=x>More</a></p>" * 3: "\n".join([LONG] * 3),
+            "<ul class=menu><li><a href=/>Home</a></ul><ul><li>Milk<li>Tea</ul><div class='site-footer'>Me</div>": "Milk\nTea",
+            "<div class='comment-list'><p>I like it.</p></div><p>One.</p>": "One."}.items():
+        assert extraction.main_text(page) == text
+
+
+def test_names_count_as_a_whole():
+    page = "<article><p class='share-price'>One.</p><table class='related-work'><tr><td>Two.</table><p class='share-buttons'>No</p></article>"
+    assert extraction.main_text(page) == "One.\nTwo."
+
+
 def test_cut_is_minimal():
     rng = random.Random(5)
     for _ in range(60):
