@@ -7,16 +7,23 @@ carts nor purchases.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.conf import new_run_dir
 from tessera.functions.time import utc_date
-from tessera.operators import links, recommend, wrangle
+from tessera.operators import categorical, classification, links, ranking, recommend, wrangle
 from tessera.sources import versions
 from tessera.sources.tables import read_table, table_path
 
 REPEAT_DAYS = 30
 ALS_SEED = 41
+CUT_OFF = datetime(2019, 10, 1, tzinfo=timezone.utc)  # models are judged by what came after it
+EARLIER_CUT_OFF = datetime(2019, 9, 1, tzinfo=timezone.utc)
+BUYER_MEASURES = ["n_orders", "days_idle", "past_spend"]
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,17 +129,91 @@ def interaction_strengths(events: DataFrame) -> DataFrame:
         "user_id", "product_id").agg(F.count(F.lit(1)).alias("strength"))
 
 
+def fit_product_factors(events: DataFrame) -> recommend.FactorModel:
+    return recommend.fit_factors(
+        interaction_strengths(events), "user_id", "product_id", "strength",
+        rank=10, max_iter=10, reg=0.1, seed=ALS_SEED, implicit=True, alpha=1.0)
+
+
 def implicit_product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products per shopper from implicit-feedback factors, which are kept for later scoring."""
     factors = versions.fitted(
         spark, "basket_factors", [table_path(data_dir, "basket_events")], {"seed": ALS_SEED, "rank": 10},
-        lambda: recommend.fit_factors(
-            interaction_strengths(_baskets(spark, data_dir)), "user_id", "product_id", "strength",
-            rank=10, max_iter=10, reg=0.1, seed=ALS_SEED, implicit=True, alpha=1.0),
+        lambda: fit_product_factors(_baskets(spark, data_dir)),
         lambda model, path: model.save(path), lambda path: recommend.FactorModel.load(spark, path))
     return factors.recommend_items(10)
 
 
+def backtest(events: DataFrame, cut_off: datetime) -> DataFrame:
+    """Fit the recommender on what came before ``cut_off`` and look for what shoppers bought from then on.
+
+    One row: shoppers known before who purchased later, the different products they purchased, the share of
+    shoppers with a hit among their ten recommendations, the share of products found, and both shares for the
+    ten products with the most earlier rows, shown to everyone. The shares are NULL without such shoppers.
+    """
+    used = events.where(F.col("event_type").isin("cart", "purchase") & F.col("user_id").isNotNull())
+    before = F.col("event_time") < F.lit(cut_off)
+    known = used.where(before)
+    targets = used.where(~before & (F.col("event_type") == "purchase")).select("user_id", "product_id").distinct().join(
+        known.select("user_id").distinct(), "user_id", "left_semi")
+    popular = ranking.leading_values(known, "product_id", 10).select("product_id", F.lit(True).alias("_popular"))
+    if targets.isEmpty():
+        shown = targets.withColumn("_shown", F.lit(True)).limit(0)
+    else:
+        saved = new_run_dir(events.sparkSession, "backtest_factors")  # read from there, factors are computed once
+        fit_product_factors(known).save(saved)
+        factors = recommend.FactorModel.load(events.sparkSession, saved)
+        shown = factors.recommend_items(10, targets.select("user_id")).select("user_id", "product_id", F.lit(True).alias("_shown"))
+    found = targets.join(shown, ["user_id", "product_id"], "left").join(F.broadcast(popular), "product_id", "left")
+    hits = found.groupBy("user_id").agg(
+        F.count("*").alias("n"), F.count("_shown").alias("shown"), F.count("_popular").alias("popular"))
+    users, pairs = F.count("*"), F.coalesce(F.sum("n"), F.lit(0))
+    return hits.agg(
+        users.alias("n_users"), pairs.alias("n_targets"),
+        *(measure for column, prefix in (("shown", ""), ("popular", "popular_")) for measure in (
+            F.try_divide(F.count_if(F.col(column) > 0), users).alias(f"{prefix}hit_rate"),
+            F.try_divide(F.sum(column), pairs).alias(f"{prefix}recall"))))
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product recommender against later purchases, beside recommending the most popular products."""
+    return backtest(_baskets(spark, data_dir), CUT_OFF)
+
+
+def buyers_at(events: DataFrame, cut_off: datetime) -> DataFrame:
+    """What is known at ``cut_off`` of each user who has purchased before, and whether they do so again.
+
+    Number of different purchase times, days since the last one, spend, and ``bought_next``: 1 if a purchase
+    follows within thirty days.
+    """
+    at = F.lit(cut_off)
+    before = F.col("event_time") < at
+    soon = ~before & (F.col("event_time") < at + F.make_dt_interval(days=F.lit(REPEAT_DAYS)))
+    idle = F.unix_micros(at) - F.unix_micros(F.max(F.when(before, F.col("event_time"))))
+    return events.where((F.col("event_type") == "purchase") & F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        F.count_distinct(F.when(before, F.col("event_time"))).alias("n_orders"),
+        (idle / F.lit(86_400_000_000.0)).alias("days_idle"),
+        F.coalesce(F.sum(F.when(before, F.col("price"))), F.lit(0.0)).alias("past_spend"),
+        F.max(soon.cast("int")).alias("bought_next")).where("n_orders > 0")
+
+
+def fit_repurchase(buyers: DataFrame) -> PipelineModel:
+    """Maximum-likelihood logistic regression of ``bought_next`` on the three measures, as one model to save."""
+    stages, _ = categorical.encoding_stages(buyers, [], BUYER_MEASURES)
+    design = categorical.encode_rows(buyers.withColumn("label", F.col("bought_next").cast("double")), stages)
+    return PipelineModel([*stages, classification.glm_logit_fit(design)])
+
+
+def repurchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each past buyer buys again within thirty days, by a model fitted a month earlier."""
+    events = _baskets(spark, data_dir)
+    model = versions.fitted_pipeline(
+        spark, "repurchase_model", [table_path(data_dir, "basket_events")], {"cut_off": EARLIER_CUT_OFF.isoformat()},
+        lambda: fit_repurchase(buyers_at(events, EARLIER_CUT_OFF)))
+    return model.transform(buyers_at(events, CUT_OFF)).select(
+        "user_id", *BUYER_MEASURES, "bought_next", F.col("prediction").alias("probability"))
+
+
 def favourite(events: DataFrame, key: str, col: str, out: str) -> DataFrame:
     """Each key's most frequent non-NULL value of ``col``, ties to the smallest in binary order."""
     counts = events.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("_n"))
