@@ -88,6 +88,25 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest(df.where("vec_id < 3"), "vec_id", "embedding", F.lit(True)).count() == 6
 
 
+def test_number_of_parts_follows_the_table():
+    assert [neighbours.parts_for(n) for n in (0, 10_000, 1_048_576, 10**12)] == [16, 16, 64, 256]
+
+
+def test_blocks_of_queries_and_rows_find_what_whole_parts_find(spark, monkeypatch):
+    df, _ = _vectors(spark)
+    whole = neighbours.nearest(df, "vec_id", "embedding", F.lit(True), k=5, parts=6).collect()
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    assert sorted(neighbours.nearest(df, "vec_id", "embedding", F.lit(True), k=5, parts=6).collect()) == sorted(whole)
+
+
+def test_best_of_block_with_ties():
+    held = np.repeat(np.eye(3), [400, 3, 2], axis=0)
+    keys = np.arange(len(held))[::-1].copy()
+    ids, found, scores = neighbours.best_of_block(np.array([[1.0, 0, 0], [0, 2, 1]]), np.array([5, 900]), held, keys, 4)
+    assert ids.tolist() == [5] * 4 + [900] * 4
+    assert found.tolist() == [6, 7, 8, 9, 2, 3, 4, 0] and scores.tolist() == [1.0] * 4 + [2.0] * 3 + [1.0]
+
+
 def test_curve_visits_neighbouring_cells():
     for axes, bits in ((2, 4), (3, 3)):
         grid = np.stack(np.meshgrid(*[np.arange(1 << bits)] * axes, indexing="ij"), -1).reshape(-1, axes)
