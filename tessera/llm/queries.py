@@ -61,13 +61,13 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight equal shards of the documents along a curve through language, source and size."""
+    """Eight shards of near equal size along a curve through language, source and size, copies of a text together."""
     text = F.coalesce("text", F.lit(""))
     described = scratch.keep(_table(spark, data_dir, "documents").select(
         "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32")), "documents")
-    return sharding.hilbert_shards(described, "doc_id", ["lang", "source", "size"], 8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.crc32(text).alias("text_crc32"), F.md5(text).alias("text_md5")), "documents")
+    return sharding.hilbert_group_shards(described, "doc_id", ["lang", "source", "size"], 8, "size", F.col("text_md5")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "lang", "source")
 
 

@@ -127,6 +127,27 @@ def test_shards_are_equal_runs(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == 203
 
 
+def test_shards_keep_groups_whole(spark):
+    rng = np.random.default_rng(9)
+    # Groups of one to five copies, rows without a group or source, and one group of a third of all rows.
+    groups = np.repeat(np.arange(900), rng.integers(1, 6, 900)).tolist()
+    rows = [(i, None if i % 50 == 0 else "abc"[i % 3], 20 + g % 90, None if g == 7 else f"g{g}") for i, g in enumerate(groups)]
+    rows += [(10_000 + i, "abc"[i % 3], 60, "large") for i in range(len(rows) // 2)] + [(None, "a", None, "g0")] * 2
+    df = spark.createDataFrame(rows, "k long, source string, size long, name string")
+    found = sharding.hilbert_group_shards(df, "k", ["source", "size"], 8, "size", F.col("name")).collect()
+    assert sorted(map(str, (tuple(r)[:4] for r in found))) == sorted(map(str, rows))
+    sizes, slots, homes = {}, {}, {}
+    for r in found:
+        sizes[r.shard] = sizes.get(r.shard, 0) + (r["size"] or 0)
+        slots.setdefault(r.shard, []).append(r.slot)
+        homes.setdefault(r.name, set()).add(r.shard)
+    assert sorted(sizes) == list(range(8))
+    assert max(sizes.values()) - min(sizes.values()) <= sum(sizes.values()) / 8 / sharding.GROUPS_A_SHARD
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert {name for name, shards in homes.items() if len(shards) > 1} == {"large"}
+    assert sharding.hilbert_group_shards(df.where("false"), "k", ["source", "size"], 8, "size", F.col("name")).count() == 0
+
+
 def test_shares_are_filled_by_weight():
     assert mixing.share_by_weight([100, 100, 100], [1, 2, 3], 3) == [50, 100, 150]
     assert mixing.share_by_weight([280, 10, 10], [1, 2, 3], 3) == [240, 30, 30]
