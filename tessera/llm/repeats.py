@@ -10,7 +10,10 @@ the text:
    run of windows is one row.
 2. Runs whose anchor bytes occur once hold no repeated window. Runs that occur twice as a whole are
    repeated as a whole.
-3. For the remaining runs, mostly at the edges of repeated passages, each window's hash is counted.
+3. The remaining runs, mostly at the edges of repeated passages, are cut into blocks of neighbouring
+   windows. The windows of a block have a core in common, and equal windows have equal cores, so a
+   block whose core occurs once holds no repeated window.
+4. For the remaining blocks, each window's hash is counted.
 
 What is removed rests on hashes alone, of 128 bits together: a run's anchor and content, or two for a window.
 """
@@ -82,6 +85,20 @@ def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
+def window_blocks(span: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and core hash of each block of a run, whose bytes are ``span``.
+
+    Blocks are counted from the run's anchor, so that equal windows lie in equal blocks of their runs.
+    """
+    sums, anchor, size = _prefix_sums(span), length // 2, max(1, length // 16)
+    places = np.arange(length - anchor + 1)
+    place = np.argmin(_hashes(sums, places, places + anchor, places) >> np.uint64(32))
+    block = (place - np.arange(len(span) - length + 1)) // size
+    first = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+    core = place - size * block[first]
+    return first, np.diff(np.r_[first, len(block)]), _hashes(sums, core, core + length - size + 1, core)
+
+
 def _bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer() or b"", np.uint8) if text.is_valid else np.zeros(0, np.uint8)
 
@@ -109,6 +126,25 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                  _lists([c.view(np.int64) for c in columns[3]], pa.int64())],
                 names=["_row", "_row2", "start", "count", "anchor", "content"])
 
+    def hash_cores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for id_, id2, text, runs in zip(*(batch[c] for c in ("_row", "_row2", "text", "runs"))):
+                data, runs = _bytes(text), runs.as_py()
+                blocks = [window_blocks(data[r["start"]:r["start"] + r["count"] - 1 + length], length) for r in runs]
+                sizes = [len(b[0]) for b in blocks]
+                n = sum(sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, id_.as_py())), pa.array(np.full(n, id2.as_py(), np.int32)),
+                     pa.array(np.concatenate([b[0] + r["start"] for b, r in zip(blocks, runs)]).astype(np.int32)),
+                     pa.array(np.concatenate([b[1] for b in blocks]).astype(np.int32)),
+                     pa.array(np.repeat([r["single"] for r in runs], sizes)),
+                     pa.array(np.concatenate([b[2] for b in blocks]).view(np.int64))],
+                    names=["_row", "_row2", "start", "count", "single", "core"])
+
+    def with_texts(runs: DataFrame) -> DataFrame:
+        return join_sized(rows, runs, ["_row", "_row2"], "inner", 2 + 3 * F.size("runs")).select(
+            "_row", "_row2", F.col("text").cast("binary").alias("text"), "runs")
+
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Two hashes of each window; its ``place`` holds ``_row2`` and its start, as shuffled rows should be short."""
         for batch in batches:
@@ -141,9 +177,13 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     open_runs = keep(
         contents.where("differ").select("run.*", (F.col("n") == 1).alias("single"))
         .groupBy("_row", "_row2").agg(F.collect_list(F.struct("start", "count", "single")).alias("runs")), "runs")
-    windows = join_sized(rows, open_runs, ["_row", "_row2"], "inner", 2 + 3 * F.size("runs")).select(
-        "_row", "_row2", F.col("text").cast("binary").alias("text"), "runs"
-    ).mapInArrow(hash_windows, "_row long, place long, window long, window2 long, single boolean")
+    blocks = keep(with_texts(open_runs).mapInArrow(
+        hash_cores, "_row long, _row2 int, start int, count int, single boolean, core long"), "blocks")
+    cores = keep(blocks.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"), "cores")
+    open_blocks = keep(
+        blocks.join(cores, "core").groupBy("_row", "_row2")
+        .agg(F.collect_list(F.struct("start", "count", "single")).alias("runs")), "blocks")
+    windows = with_texts(open_blocks).mapInArrow(hash_windows, "_row long, place long, window long, window2 long, single boolean")
     both = ["window", "window2"]
     repeated = keep(windows.groupBy(*both).agg(F.count("*").alias("n")).where("n > 1").select(both), "windows")
     partly = windows.where("single").drop("single").join(repeated, both).select(

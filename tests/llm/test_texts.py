@@ -26,28 +26,53 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[10]], DOCS), [*texts, texts[10]]
 
 
-def test_repeats_match_brute_force(docs):
-    df, texts = docs
-    length, data = 400, [(t or "").encode() for t in texts]
-    seen = {}
+def without_repeats(texts, length):
+    """Bytes, removed bytes, removed runs and the digest of the rest for each text, from a count of all its windows."""
+    data, seen, found = [(t or "").encode() for t in texts], {}, []
     for d in data:
         for i in range(len(d) - length + 1):
             seen[d[i:i + length]] = seen.get(d[i:i + length], 0) + 1
-    expected = []
-    for i, d in enumerate(data):
+    for d in data:
         gone = np.zeros(len(d) + 1, bool)
         for at in range(len(d) - length + 1):
             if seen[d[at:at + length]] > 1:
                 gone[at:at + length] = True
         kept = bytes(b for b, g in zip(d, gone) if not g)
         runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
-        expected.append((i if i < len(data) - 1 else 10, len(d), int(gone.sum()), runs, hashlib.md5(kept).hexdigest()))
+        found.append((len(d), int(gone.sum()), runs, hashlib.md5(kept).hexdigest()))
+    return found
+
+
+def test_repeats_match_brute_force(docs):
+    df, texts = docs
+    expected = [(i if i < len(texts) - 1 else 10, *row) for i, row in enumerate(without_repeats(texts, 400))]
     found = repeats.remove_repeats(df, "doc_id")
     assert {"id", "score"} <= set(found.columns)
     rows = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.md5(r.kept).hexdigest()) for r in found.collect()]
     assert sorted(rows) == sorted(expected)
 
 
+@pytest.mark.parametrize("length", [400, 37])
+def test_repeats_between_different_neighbours(spark, length):
+    """Passages just under, at and over the length, each within texts that share nothing else."""
+    rng = random.Random(length)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefgh ", k=n))
+
+    passages = [letters(length + more) for more in (-1, 0, 1, 2, length // 16, length // 2, 2 * length)]
+    texts = []
+    for passage in passages * 3:
+        cut = rng.randint(0, len(passage) // 3)
+        texts.append(letters(rng.randint(0, length)) + passage[cut * rng.randint(0, 1):] + letters(rng.randint(0, length)))
+    texts += [letters(9) + passages[-1] + letters(5) + passages[-1][length // 2:], passages[-1][3:length + 4]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = [(r.n_bytes, r.n_removed, r.n_spans, hashlib.md5(r.kept).hexdigest())
+            for r in sorted(repeats.remove_repeats(df, "doc_id", length=length).collect(), key=lambda r: r.doc_id)]
+    assert rows == without_repeats(texts, length)
+    assert 0 < sum(r[1] for r in rows) < sum(r[0] for r in rows)
+
+
 def test_near_duplicates_match_brute_force(docs):
     df, texts = docs
     found = {(r.doc_id, r.fingerprint): r.component_id for r in simhash.near_duplicates(df, "doc_id").collect()}
