@@ -86,14 +86,18 @@ def mine_negatives(
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda total, x: total + x * x)
     count, anchors, dims, bound = rows.agg(
         F.count("*"), F.count_if("anchor"), F.max(F.size("vector")), F.max(square)).first()
-    primes = moduli(dims or 1, bound or 0)
+    primes = moduli(dims or 1, bound or 1)
     if math.prod(primes) * ROW_BLOCK * 4 >= 1 << 63:
         raise ValueError(f"inner products of up to {bound} are too large; use a smaller scale")
     held_blocks, asked_blocks = (max(1, math.ceil(n / size)) for n, size in ((count, ROW_BLOCK), (anchors, ANCHOR_BLOCK)))
 
     def met(asked: DataFrame, search, schema: str) -> DataFrame:
-        """Let each block of anchors meet each block of rows."""
-        own, other = (F.pmod(F.xxhash64("key"), F.lit(n)) for n in (asked_blocks, held_blocks))
+        """Let each block of anchors meet each block of rows.
+
+        Block numbers have one type on both sides, since equal numbers of different types hash differently
+        and their groups would end up in different tasks.
+        """
+        own, other = (F.pmod(F.xxhash64("key"), F.lit(n)).cast("int") for n in (asked_blocks, held_blocks))
         asked = asked.withColumns({"asked": own, "held": F.explode(F.sequence(F.lit(0), F.lit(held_blocks - 1)))})
         held = rows.drop("anchor").withColumns({"held": other, "asked": F.explode(F.sequence(F.lit(0), F.lit(asked_blocks - 1)))})
         return asked.groupBy("asked", "held").cogroup(held.groupBy("asked", "held")).applyInArrow(search, schema)

@@ -102,6 +102,26 @@ def test_hard_negatives_match_a_full_search(vectors, monkeypatch):
         assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_blocks_meet_in_every_number_of_tasks(spark, vectors, monkeypatch):
+    df, plain, labels = vectors
+    monkeypatch.setattr(negatives, "ANCHOR_BLOCK", 30)
+    monkeypatch.setattr(negatives, "ROW_BLOCK", 200)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # small tables would otherwise meet in one task
+    try:
+        found = negatives.mine_negatives(df, "vec_id", "label", "embedding", F.col("vec_id") % 10 == 0).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert sorted(map(tuple, found)) == _negatives(plain, labels)
+
+
+def test_zero_vectors_alone_have_negatives_too(spark):
+    rows = spark.createDataFrame([(i, [0.0, 0.0], i % 2) for i in range(4)], "vec_id long, embedding array<float>, label int")
+    found = negatives.mine_negatives(rows, "vec_id", "label", "embedding", F.col("vec_id") == 0)
+    assert sorted(map(tuple, found.collect())) == [(0, 2, 1, 1, 0, 0), (0, 2, 2, 3, 0, 0)]
+
+
 def test_no_vectors_and_no_anchors(vectors):
     df = vectors[0]
     assert negatives.mine_negatives(df.where("false"), "vec_id", "label", "embedding", F.lit(True)).count() == 0
