@@ -1,21 +1,27 @@
 """Matrix factorisation (ALS) for explicit or implicit feedback, and top-n recommendations.
 
-Spark ML's ALS shuffles factor blocks per half-iteration and builds recommendations by a
-blocked product of factor matrices with a per-block top-n, so no user's or item's ratings or
-candidates are ever gathered in one place beyond ``n`` per key. ALS takes 32-bit ids only, so
+Spark ML's ALS shuffles factor blocks per half-iteration. Recommendations are a blocked product of
+factor matrices with a per-block top-n, so no user's or item's ratings or candidates are ever
+gathered in one place beyond ``n`` per key and block. ALS takes 32-bit ids only, so
 users and items are numbered first; the numbering is kept with the factors.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.encode import dense_index
 
+BLOCK_ROWS = 16_384
+CHUNK_ROWS = 64  # rows multiplied at a time; their scores should stay in the processor's cache
+
 
 @dataclass
 class FactorModel:
@@ -51,19 +57,11 @@ class FactorModel:
 
     def recommend_items(self, n: int = 10, users: DataFrame | None = None) -> DataFrame:
         """Top ``n`` items per user: all users with factors, or those among the ids in ``users``."""
-        if users is None:
-            recs = self.als.recommendForAllUsers(n)
-        else:
-            recs = self.als.recommendForUserSubset(_indexes(users, self.users, "_user"), n)
-        return _ranked(recs, "_user", "_item", self.users, self.item_factors(), self.items, n)
+        return best_products(_among(self.user_factors(), users), self.item_factors(), n)
 
     def recommend_users(self, n: int = 10, items: DataFrame | None = None) -> DataFrame:
         """Top ``n`` users per item: all items with factors, or those among the ids in ``items``."""
-        if items is None:
-            recs = self.als.recommendForAllItems(n)
-        else:
-            recs = self.als.recommendForItemSubset(_indexes(items, self.items, "_item"), n)
-        return _ranked(recs, "_item", "_user", self.items, self.user_factors(), self.users, n)
+        return best_products(_among(self.item_factors(), items), self.user_factors(), n)
 
 
 def fit_factors(
@@ -92,38 +90,58 @@ def _named(factors: DataFrame, names: DataFrame) -> DataFrame:
     return names.join(factors, F.col("index") == F.col("id")).select(names.columns[0], "features")
 
 
-def _indexes(ids: DataFrame, names: DataFrame, out: str) -> DataFrame:
-    return names.join(ids.distinct(), names.columns[0], "left_semi").select(F.col("index").alias(out))
-
+def _among(factors: DataFrame, ids: DataFrame | None) -> DataFrame:
+    return factors if ids is None else factors.join(ids.distinct(), factors.columns[0], "left_semi")
 
-def _twins(factors: DataFrame, names: DataFrame, n: int) -> DataFrame:
-    """For each index, the ``n`` smallest ids that have the very same factors, its own included.
 
-    Equal factors are common: whoever rated only the same movie alike gets the same ones.
-    """
-    name = names.columns[0]
-    w = Window.partitionBy("features").orderBy(name)
-    least = factors.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n)
-    groups = least.groupBy("features").agg(F.sort_array(F.collect_list(name)).alias("twins"))
-    return factors.join(groups, "features").join(names, name).select("index", "twins")
+def _matrix(factors: pa.ChunkedArray) -> np.ndarray:
+    values = factors.combine_chunks()
+    return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
-def _ranked(
-    recs: DataFrame, key: str, other: str, key_names: DataFrame, factors: DataFrame, names: DataFrame, n: int,
-) -> DataFrame:
-    """(key, rank, other, score) by original ids, score descending with ties to the smaller id.
+def best_products(keys: DataFrame, others: DataFrame, n: int) -> DataFrame:
+    """(key, rank, other, score): for each row of ``keys`` the ``n`` rows of ``others`` with the largest
+    inner product of ``features``, ties to the smaller id.
 
-    Spark lists any of several ids with the same score. Each listed id therefore stands for all
-    ids with its factors, whose ``n`` smallest compete for the places.
+    Both tables have an id and ``features``. They are dealt to blocks by a hash of the id; each pair of blocks
+    is a group of its own that keeps ``n`` rows per key, so no task needs a whole table.
     """
-    listed = recs.select(key, F.inline("recommendations")).join(
-        _twins(factors, names, n), F.col(other) == F.col("index"))
-    groups = listed.groupBy(key, "twins").agg(F.max("rating").alias("score")).groupBy(key).agg(
-        F.collect_list(F.struct("score", "twins")).alias("_g"))
-    places = F.flatten(F.transform("_g", lambda g: F.transform(
-        g["twins"], lambda i: F.struct((-g["score"]).alias("neg"), i.alias("id"), g["score"].alias("score")))))
-    best = F.slice(F.sort_array(places), 1, n)
-    key_name, name = key_names.columns[0], names.columns[0]
-    return groups.join(key_names, F.col(key) == F.col("index")).select(
-        key_name, F.posexplode(best).alias("_pos", "_r")).select(
-        key_name, (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_r.id").alias(name), F.col("_r.score").alias("score"))
+    key, other = keys.columns[0], others.columns[0]
+    n_keys, n_others = (max(1, math.ceil(t.count() / BLOCK_ROWS)) for t in (keys, others))
+
+    def dealt(table: DataFrame, own: str, blocks: int, opposite: str, n_opposite: int) -> DataFrame:
+        return table.select(F.col(table.columns[0]).alias("id"), "features",
+                            F.pmod(F.xxhash64(table.columns[0]), F.lit(blocks)).cast("int").alias(own),
+                            F.explode(F.sequence(F.lit(0), F.lit(n_opposite - 1))).alias(opposite))
+
+    def multiply(left: pa.Table, right: pa.Table) -> pa.Table:
+        right = right.sort_by("id")
+        ids, names, width = left["id"].combine_chunks(), right["id"].combine_chunks(), min(n, len(right))
+        found_ids, found_scores = [], []
+        if width:
+            a, b = _matrix(left["features"]), _matrix(right["features"]).T
+            backwards = np.arange(len(right))[::-1]  # of equal scores the smaller id, which comes first, is larger
+            for at in range(0, len(a), CHUNK_ROWS):
+                scores = (a[at:at + CHUNK_ROWS] @ b).astype(np.float32) + np.float32(0)
+                bits = scores.view(np.int32)
+                order = ((bits ^ ((bits >> 31) & 0x7FFFFFFF)).astype(np.int64) << 32) | backwards
+                best = -np.sort(-np.partition(order, len(right) - width, axis=1)[:, len(right) - width:], axis=1)
+                place = len(right) - 1 - (best & 0xFFFFFFFF)
+                found_ids.append(place.ravel())
+                found_scores.append(np.take_along_axis(scores, place, axis=1).ravel())
+        rows = len(left) if width else 0
+        flat = [np.concatenate(x) if x else np.zeros(0) for x in (found_ids, found_scores)]
+        ends = pa.array(np.arange(rows + 1) * width, pa.int32())
+        return pa.table({"key": ids[:rows], "ids": pa.ListArray.from_arrays(ends, names.take(pa.array(flat[0], pa.int64()))),
+                         "scores": pa.ListArray.from_arrays(ends, pa.array(flat[1], pa.float32()))})
+
+    by = ["_key_block", "_other_block"]
+    kinds = [t.schema[0].dataType.simpleString() for t in (keys, others)]
+    found = dealt(keys, by[0], n_keys, by[1], n_others).groupBy(*by).cogroup(
+        dealt(others, by[1], n_others, by[0], n_keys).groupBy(*by)).applyInArrow(
+        multiply, f"key {kinds[0]}, ids array<{kinds[1]}>, scores array<float>")
+    places = F.flatten(F.collect_list(F.transform(F.arrays_zip("ids", "scores"), lambda p: F.struct(
+        (-p["scores"]).alias("neg"), p["ids"].alias("id"), p["scores"].alias("score")))))
+    best = found.groupBy("key").agg(F.slice(F.sort_array(places), 1, n).alias("_best"))
+    return best.select(F.col("key").alias(key), F.posexplode("_best").alias("_pos", "_r")).select(
+        key, (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_r.id").alias(other), F.col("_r.score").alias("score"))

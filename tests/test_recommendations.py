@@ -40,3 +40,17 @@ def test_sampled_histories_are_complete(spark, sf001):
     assert len(users) == 100
     rows = spark.read.parquet(f"{sf001}/movie_ratings.parquet")
     assert out.count() == rows.where(rows.user_id.isin(users)).count()
+
+
+def test_best_products_over_several_blocks_equal_a_full_search(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", 20)
+    # whole numbers, so that many products are equal
+    keys, others = ({n * BIG + i: [float(i * a % 7 - 3), float(i * b % 5 - 2)] for i in range(n * 45)} for n, a, b in ((1, 3, 2), (2, 5, 3)))
+    tables = [spark.createDataFrame(list(t.items()), f"{name} bigint, features array<float>")
+              for t, name in ((keys, "user_id"), (others, "movie_id"))]
+    got = sorted(tuple(r) for r in recommend.best_products(*tables, 7).collect())
+    expected = []
+    for key, v in keys.items():
+        scores = sorted((-(v[0] * w[0] + v[1] * w[1]), other) for other, w in others.items())
+        expected += [(key, place + 1, other, -s) for place, (s, other) in enumerate(scores[:7])]
+    assert got == sorted(expected)
