@@ -103,7 +103,7 @@ def fit_ad_model(spark: SparkSession, data_dir: str):
     labels = class_codebook(ads).select("ad_class", "label")
     toks = tokenised(ads).join(labels, "ad_class")
     train, test = split.keyed_split(toks, ["ad_id"], 0.4, SPLIT_SEED)
-    train = train.persist()
+    train = terms.spread(train).persist()
     vocab = terms.vocabulary(terms.term_counts(train, "ad_id"), size=VOCAB_SIZE)
     features = terms.tfidf_stages(train, terms.collect_terms(vocab, VOCAB_SIZE))
     assembler = VectorAssembler(inputCols=["tfidf", "length"], outputCol="features")

@@ -78,3 +78,12 @@ def test_vocabulary_cap_and_ties(spark):
     docs = spark.createDataFrame([(1, ["b", "a", "c"]), (2, ["a", "b"]), (3, ["c", "d"])], "id int, tokens array<string>")
     v = terms.vocabulary(terms.term_counts(docs, "id"), size=2).orderBy("rank").collect()
     assert [r["term"] for r in v] == ["a", "b"]
+
+
+def test_tokens_for_a_fit_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(terms, "PART_TOKENS", 100)
+    docs = spark.range(0, 200, 1, 1).select("id", F.array(F.lit("a"), F.lit("b")).alias("tokens"))
+    rows = terms.spread(docs)
+    assert rows.rdd.getNumPartitions() == 4
+    assert sorted(r["id"] for r in rows.collect()) == list(range(200))
+    assert terms.spread(docs.where("id < 0")).count() == 0
