@@ -41,7 +41,8 @@ def latest_visits(slots: DataFrame) -> DataFrame:
         F.col("_pause").isNull() | (F.col("_pause") > QUIET_MINUTES * MINUTE)
     ).groupBy("user_id").agg(F.max("first").alias("visit_start"))
     clock = slots.agg(F.max(F.unix_micros("last"))).scalar()
-    return slots.join(begun, "user_id").where("first >= visit_start").groupBy("user_id", "visit_start").agg(
+    # one short row per user is looked up by hash, so that the far more numerous slots need no sorting
+    return slots.join(begun.hint("shuffle_hash"), "user_id").where("first >= visit_start").groupBy("user_id", "visit_start").agg(
         F.max("last").alias("last_event"), F.sum("n").alias("n_events"), F.count_distinct("product_id").alias("n_products"),
     ).withColumn("is_live", F.unix_micros("last_event") >= clock - QUIET_MINUTES * MINUTE)
 

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import click_stream as cs
+from tessera.streaming import visits
 
 
 def _land(spark, folder, events):
@@ -32,3 +33,14 @@ def test_user_features_add_up_over_batches(spark, tmp_path):
     got = {r["user_id"]: r for r in cs.read_user_features(spark, out).collect()}
     assert (got[1]["view_count"], got[1]["cart_count"], got[1]["brand_1"], got[1]["price_sum"], got[1]["price_mean"]) == (2, 1, 2, 6.0, 3.0)
     assert (got[2]["view_count"], got[2]["brand_1"], got[2]["brand_2"]) == (1, 0, 1)
+
+
+def test_latest_visits_are_found_without_sorting_all_slots(spark, capsys):
+    rows = [(datetime(2019, 11, 5, h, m, tzinfo=timezone.utc), "view", product, 1, None, None, 1.0, user, None)
+            for h, m, product, user in [(9, 0, 1, 1), (9, 40, 1, 1), (10, 5, 2, 1), (10, 5, 2, 1), (8, 0, 3, 2), (9, 0, 3, None)]]
+    latest = visits.latest_visits(visits.visit_slots(spark.createDataFrame(rows, SCHEMAS["shop_events"])))
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    got = {r["user_id"]: (r["visit_start"].minute, r["n_events"], r["n_products"], r["is_live"]) for r in latest.collect()}
+    assert got == {1: (40, 3, 2, True), 2: (0, 1, 1, False)}
