@@ -37,12 +37,19 @@ def start_query(writer: DataStreamWriter, checkpoint: str, once: bool) -> Stream
 
 # --- exactly-once ingest ---------------------------------------------------------------------
 
+DATE_SHARES = 4  # a batch's rows of one date are dealt into so many shares, which Spark may split further or put together
+
+
 def start_click_ingest(
     spark: SparkSession, source: str, table: str, quarantine: str, checkpoint: str, *, once: bool = True
 ) -> list[StreamingQuery]:
     """Append valid rows to ``table`` (partitioned by event date) and invalid ones, with the
     failed rule, to ``quarantine``. The file sink's commit log makes each file land once."""
     valid, bad = prepare_clicks(click_stream(spark, source))
+    # The sink sorts each task's rows by date, so tasks should hold few rows, however many a batch has. A date goes
+    # to few tasks, so that it has few files, but not to one: what one task read of a date can't be split later.
+    valid = valid.withColumn("_share", F.pmod(F.hash("user_id"), F.lit(DATE_SHARES))).hint(
+        "rebalance", "event_date", "_share").drop("_share")
     q_valid = start_query(
         valid.writeStream.format("parquet").partitionBy("event_date").option("path", table),
         f"{checkpoint}/valid", once,

@@ -2,6 +2,8 @@
 
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from tessera.sources.tables import SCHEMAS
 from tessera.streaming import click_stream as cs
 from tessera.streaming import visits
@@ -44,3 +46,19 @@ def test_latest_visits_are_found_without_sorting_all_slots(spark, capsys):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     got = {r["user_id"]: (r["visit_start"].minute, r["n_events"], r["n_products"], r["is_live"]) for r in latest.collect()}
     assert got == {1: (40, 3, 2, True), 2: (0, 1, 1, False)}
+
+
+def test_a_large_batch_of_one_date_is_written_in_shares(spark, tmp_path):
+    n = 200_000
+    spark.range(n).coalesce(1).select(
+        F.timestamp_seconds(1572912000 + F.col("id") % 3600).alias("event_time"), F.lit("view").alias("event_type"),
+        F.col("id").alias("product_id"), F.lit(1).cast("long").alias("category_id"), F.lit(None).cast("string").alias("category_code"),
+        F.lit("a").alias("brand"), F.lit(1.0).alias("price"), F.col("id").alias("user_id"), F.sha2(F.col("id").cast("string"), 256).alias("user_session"),
+    ).write.parquet(str(tmp_path / "in"))
+    table = str(tmp_path / "table")
+    for query in cs.start_click_ingest(spark, str(tmp_path / "in"), table, str(tmp_path / "bad"), str(tmp_path / "checkpoint")):
+        query.awaitTermination()
+    written = spark.read.parquet(table)
+    assert (written.count(), written.select("product_id").distinct().count()) == (n, n)
+    shares = [r["count"] for r in written.groupBy(F.input_file_name()).count().collect()]
+    assert max(shares) <= n / 2
