purchase_funnel: deal steps into slots of an hour

Symptom: purchase_funnel shuffled 65 MB over a click log of 2.4 million rows, more than the 50 MB that the log takes on disk.
Evidence: Every cart and purchase row was copied to seven slots of ten minutes, so that 3,479,232 rows went through the shuffle for 2,428,823 rows read.
Fix: Slots are as long as the hour in which the steps must follow, so that a later step is copied to two of them. An account with very many rows is still spread over the hours of each day.
Effect: at 1 GB of input CPU 491 -> 421 s, shuffle 0.65 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 277 -> 243 MB; at 6 GB of input CPU 1199 -> 939 s, shuffle 3.93 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 386 -> 453 MB; with hot keys, at 1 GB of input CPU 494 -> 443 s, shuffle 0.64 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 377 -> 243 MB.

@@ -73,22 +73,32 @@ def overlapping_pairs(
         F.col(start).alias("overlap_start"), F.least(end, "_end").alias("overlap_end"))
 
 
-def three_step_funnel(
-    events: DataFrame, user: str, ts: str, kind: str, steps: tuple[str, str, str], minutes: int = 60, slot: int = 10 * MINUTE,
+def steps_by_slot(
+    events: DataFrame, user: str, ts: str, kind: str, steps: tuple[str, str, str], minutes: int = 60, slot: int = 60 * MINUTE,
 ) -> DataFrame:
-    """Per UTC date of the first step: distinct users who took it, then the second, then all three in order.
+    """First steps with their slot of time, and each later step once for every slot from which it can be reached.
 
-    All steps lie within ``minutes`` of the first one; steps at the same time are in order. First steps are
-    dealt into slots, and each later step is copied to all slots from which it can be reached. In each slot
-    the latest first step before a later one decides, as it leaves the most time. What slots find is merged
-    by user and date.
+    Slots as long as ``minutes`` copy a later step to two of them at most. Shorter ones would copy it more often,
+    longer ones would put more of a crawler's rows into one task.
     """
     first, second, third = (F.col(kind) == step for step in steps)
-    limit = minutes * MINUTE
     at = F.unix_micros(ts)
-    reached = events.where(F.col(kind).isin(*steps)).select(
+    return events.where(F.col(kind).isin(*steps)).select(
         user, at.alias("_at"), F.when(first, at).alias("_first"), second.alias("_second"), third.alias("_third"),
-        F.explode(F.sequence(F.floor((at - F.when(first, 0).otherwise(limit)) / slot), F.floor(at / slot))).alias("_slot"))
+        F.explode(F.sequence(F.floor((at - F.when(first, 0).otherwise(minutes * MINUTE)) / slot), F.floor(at / slot))).alias("_slot"))
+
+
+def three_step_funnel(
+    events: DataFrame, user: str, ts: str, kind: str, steps: tuple[str, str, str], minutes: int = 60, slot: int = 60 * MINUTE,
+) -> DataFrame:
+    """Per UTC date of the first step: distinct users who took it, then the second, then all three in order.
+
+    All steps lie within ``minutes`` of the first one; steps at the same time are in order. A day has a whole
+    number of slots (see ``steps_by_slot``). In each slot the latest first step before a later one decides, as it
+    leaves the most time. What slots find is merged by user and date.
+    """
+    limit = minutes * MINUTE
+    reached = steps_by_slot(events, user, ts, kind, steps, minutes, slot)
     so_far = Window.partitionBy(user, "_slot").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     chained = (
         reached.withColumn("_first", F.max("_first").over(so_far))

@@ -59,6 +59,23 @@ def test_funnel_steps_are_in_order_and_within_an_hour(spark):
     assert found == {date(2019, 11, 5): (6, 5, 3), date(2019, 11, 6): (1, 1, 1)}
 
 
+def test_later_funnel_steps_are_copied_to_two_slots_at_most(spark):
+    events = _events(spark, [(1, 1, kind, m, None) for m in range(0, 180, 7) for kind in ("view", "cart", "purchase", "other")])
+    copies = matching.steps_by_slot(events, "user_id", "event_time", "event_type", ("view", "cart", "purchase")).groupBy(
+        "_at", "_second", "_third").count().collect()
+    assert len(copies) == 3 * 26
+    assert all(r["count"] <= (2 if r["_second"] or r["_third"] else 1) for r in copies)
+
+
+def test_funnel_of_rows_without_user_time_or_type_and_of_repeated_rows(spark):
+    rows = [(None, 1, "view", 55, None), (None, 1, "cart", 65, None), (None, 1, "purchase", 115, None), (1, 1, None, 5, None),
+            (2, 1, "view", 5, None), (2, 1, "View", 6, None), (2, 1, " cart", 7, None)]
+    events = _events(spark, rows + rows)
+    events = events.unionByName(events.withColumn("event_time", F.lit(None).cast("timestamp")).withColumn("user_id", F.lit(9).cast("long")))
+    assert [tuple(r) for r in journeys.daily_funnel(events).collect()] == [(date(2019, 11, 5), 2, 1, 1)]
+    assert journeys.daily_funnel(events.where("false")).count() == 0
+
+
 def test_ranks_over_all_partitions(spark):
     values = [None, -1.0, 0.0, -0.0, 5.0, 5.0, 5.0, *map(float, range(6, 300))]
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(5)
