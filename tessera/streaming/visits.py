@@ -34,15 +34,18 @@ def visit_slots(events: DataFrame) -> DataFrame:
 
 def latest_visits(slots: DataFrame) -> DataFrame:
     """Each user's latest visit; ``is_live`` if it isn't over by the time of the newest row of all."""
-    by_slot = slots.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # Rows without a user belong to no visit but count for the newest time. They are looked up apart, so that all other
+    # steps have the same filter and share one read.
+    named, nameless = slots.where("user_id is not null"), slots.where("user_id is null")
+    by_slot = named.groupBy("user_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("user_id").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
     begun = by_slot.withColumn("_pause", pause).where(
         F.col("_pause").isNull() | (F.col("_pause") > QUIET_MINUTES * MINUTE)
     ).groupBy("user_id").agg(F.max("first").alias("visit_start"))
-    clock = slots.agg(F.max(F.unix_micros("last"))).scalar()
+    clock = F.greatest(*[part.agg(F.max(F.unix_micros("last"))).scalar() for part in (named, nameless)])
     # one short row per user is looked up by hash, so that the far more numerous slots need no sorting
-    return slots.join(begun.hint("shuffle_hash"), "user_id").where("first >= visit_start").groupBy("user_id", "visit_start").agg(
+    return named.join(begun.hint("shuffle_hash"), "user_id").where("first >= visit_start").groupBy("user_id", "visit_start").agg(
         F.max("last").alias("last_event"), F.sum("n").alias("n_events"), F.count_distinct("product_id").alias("n_products"),
     ).withColumn("is_live", F.unix_micros("last_event") >= clock - QUIET_MINUTES * MINUTE)
 

@@ -48,6 +48,31 @@ def test_latest_visits_are_found_without_sorting_all_slots(spark, capsys):
     assert got == {1: (40, 3, 2, True), 2: (0, 1, 1, False)}
 
 
+def test_stored_visit_slots_are_read_and_merged_once(spark, tmp_path, capsys):
+    src, out, ck = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    _land(spark, src, [(9, 0, "view", "a", 1.0, 1), (9, 20, "view", "a", 1.0, 1), (9, 50, "view", "a", 1.0, 2)])
+    visits.start_live_visits(spark, src, out, ck).awaitTermination()
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what is shared before it runs
+    try:
+        visits.read_live_visits(spark, out).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert len([line for line in scans if "IsNull(user_id)" not in line]) == 1
+
+
+def test_rows_without_a_user_have_no_visit_but_move_the_time(spark, tmp_path):
+    src, out, ck = (str(tmp_path / n) for n in ("in", "out", "ck"))
+    for events in ([(9, 0, "view", "a", 1.0, 1), (9, 0, "view", "a", 1.0, 1), (9, 20, "view", "a", 1.0, 2), (9, 25, None, "a", 1.0, None)],
+                   [(9, 50, "view", "a", 1.0, None)]):
+        _land(spark, src, events)
+        visits.start_live_visits(spark, src, out, ck).awaitTermination()
+    assert {r["user_id"]: (r["n_events"], r["is_live"]) for r in visits.read_live_visits(spark, out).collect()} == {1: (2, False), 2: (1, True)}
+    nameless = visits.latest_visits(visits.visit_slots(spark.read.parquet(src).where("user_id is null")))
+    assert nameless.count() == 0
+
+
 def test_a_large_batch_of_one_date_is_written_in_shares(spark, tmp_path):
     n = 200_000
     spark.range(n).coalesce(1).select(
